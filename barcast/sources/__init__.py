@@ -8,6 +8,7 @@ from barcast.sources.readers import (
     read_index_bars,
     read_listings,
     stream_bar_snapshots,
+    table_glob,
     table_path,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "read_index_bars",
     "read_listings",
     "stream_bar_snapshots",
+    "table_glob",
     "table_path",
 ]

@@ -59,6 +59,15 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def table_glob(data_dir: str, table: str) -> str:
+    """A path pattern naming one table, for the streaming file source.
+
+    A pattern (rather than a plain path) lets the stream read a table stored either
+    as one Parquet file or as a folder of delivered files.
+    """
+    return f"{data_dir.rstrip('/')}/[{table[0]}]{table[1:]}.parquet"
+
+
 def read_bar_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw delivered bar lines, one row per delivered line (repeats included)."""
     return spark.read.schema(BAR_SNAPSHOT_SCHEMA).parquet(table_path(data_dir, "bar_snapshots"))
@@ -75,7 +84,8 @@ def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_bar_snapshots(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The bar feed as a stream of delivered lines from Parquet files under ``path``."""
+    """The bar feed as a stream of delivered lines from the Parquet files ``path`` names
+    (a folder, or a pattern such as :func:`table_glob`)."""
     reader = spark.readStream.schema(BAR_SNAPSHOT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
