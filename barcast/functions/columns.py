@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a delivered symbol: space, tab, line breaks.
-SYMBOL_PAD = r"^[ \t\r\n]+|[ \t\r\n]+$"
+SYMBOL_PAD = " \t\r\n"
 # White space stripped from both ends of a delivered date text.
-DATE_PAD = r"^[ \t\r\n\f]+|[ \t\r\n\f]+$"
+DATE_PAD = " \t\r\n\f"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -22,7 +22,7 @@ def _col(c: str | Column) -> Column:
 
 def normalise_symbol(c: str | Column) -> Column:
     """Delivered ticker without surrounding blanks, upper-cased ('' if only blanks)."""
-    return F.upper(F.regexp_replace(_col(c), SYMBOL_PAD, ""))
+    return F.upper(F.btrim(_col(c), F.lit(SYMBOL_PAD)))
 
 
 def parse_iso_date(c: str | Column) -> Column:
@@ -31,7 +31,7 @@ def parse_iso_date(c: str | Column) -> Column:
     Impossible dates such as ``2012-02-30`` and other layouts (``DD/MM/YYYY``) give
     null instead of an error, so that a bad line can be quarantined.
     """
-    s = F.regexp_replace(_col(c), DATE_PAD, "")
+    s = F.btrim(_col(c), F.lit(DATE_PAD))
     return F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
 
 

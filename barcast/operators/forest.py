@@ -10,6 +10,7 @@ with the same seed and layout, refits give the same trees.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -109,22 +110,40 @@ def sweep(
     seed: int = config.FOREST_SEED,
     eval_split: str = "valid",
     on_point=None,
+    parallelism: int = 4,
 ) -> list[tuple[str, int, int, float | None, float | None]]:
     """Fit a fresh forest per (depth, trees) point on the horizon's train rows and score
-    train and ``eval_split`` rows. ``on_point`` is called with each finished row (for
-    storing progress). The learning rows should be persisted or read from a table."""
+    train and ``eval_split`` rows.
+
+    The laid-out train set is materialised once and shared by all points; up to
+    ``parallelism`` fits run as concurrent Spark jobs (each fit is many small jobs, so
+    concurrency keeps the cluster busy). ``on_point`` is called with each finished
+    row, e.g. to store progress.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    base = vectors(horizon_rows(rows, horizon, ["train", eval_split]), features_col).select("symbol", "bar_date", "split", "fv", "label")
-    train = layout(base.where(F.col("split") == "train"), partitions).select("fv", "label")
-    out = []
-    for depth, trees in points:
+    base = vectors(horizon_rows(rows, horizon, ["train", eval_split]), features_col)
+    base = base.select("symbol", "bar_date", "split", "fv", "label").persist()
+    train = layout(base.where(F.col("split") == "train"), partitions).select("fv", "label").persist()
+    train.count()
+
+    def run(point: tuple[int, int]):
+        depth, trees = point
         model = fit_forest(train, depth, trees, seed)
         scores = split_rmse(model, base)
         row = (horizon, int(depth), int(trees), scores.get("train"), scores.get(eval_split))
-        out.append(row)
         if on_point is not None:
             on_point(row)
-    return out
+        return row
+
+    points = list(points)
+    try:
+        if parallelism <= 1 or len(points) <= 1:
+            return [run(p) for p in points]
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            return list(pool.map(run, points))
+    finally:
+        train.unpersist()
+        base.unpersist()
 
 
 SWEEP_SCHEMA = "horizon string, max_depth int, num_trees int, train_rmse double, valid_rmse double"

@@ -10,7 +10,7 @@ once the data is partitioned by symbol.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast import config
@@ -43,17 +43,12 @@ def market_features(
     return market.join_market(asset, idx, code)
 
 
-def _features_array(safe: bool = False):
-    cols = []
-    for c in config.FEATURE_COLS:
-        if safe and c in config.LAG_LABEL_COLS:
-            c = SAFE_PREFIX + c
-        cols.append(F.col(c))
-    return F.array(*cols)
+def _features_array():
+    return F.array(*[F.col(c) for c in config.FEATURE_COLS])
 
 
 def modeling_table(joined: DataFrame) -> DataFrame:
-    """Modelling view plus ``features_safe``, the safe lags and ``has_quarterly``."""
+    """Modelling view plus the log price, the safe lags and ``has_quarterly``."""
     safe_cols = [SAFE_PREFIX + c for c in config.LAG_LABEL_COLS]
     return joined.select(
         "symbol",
@@ -61,13 +56,23 @@ def modeling_table(joined: DataFrame) -> DataFrame:
         _features_array().alias("features"),
         *config.LABEL_COLS,
         *config.LEAD_COLS,
-        _features_array(safe=True).alias("features_safe"),
         "Log_Adj_Close",
         *safe_cols,
         "has_quarterly",
     )
 
 
+def safe_features(table: DataFrame) -> Column:
+    """The feature array with the six lagged labels replaced by their look-ahead-free
+    values (the change ending at the row), built from a modelling table."""
+    first = config.FEATURE_COLS.index(config.LAG_LABEL_COLS[0]) + 1
+    n = len(config.LAG_LABEL_COLS)
+    safe = F.array(*[F.col(SAFE_PREFIX + c) for c in config.LAG_LABEL_COLS])
+    return F.concat(
+        F.slice("features", 1, first - 1), safe, F.slice("features", first + n, len(config.FEATURE_COLS) - first - n + 1)
+    )
+
+
 def modeling_view(table: DataFrame) -> DataFrame:
     return table.select(*VIEW_COLS)
 
@@ -165,7 +170,7 @@ def _modeling_ctes() -> str:
         + ",\n"
         + feat.asset_features_sql()
         + ",\n"
-        + feat.asset_features_sql(lag_mode="safe", name="safe").replace("study_bars", "study_bars")
+        + feat.asset_features_sql(lag_mode="safe", name="safe")
         + ",\n"
         + feat.index_features_sql()
         + f""",

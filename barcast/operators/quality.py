@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from barcast.functions import finite_positive
 from barcast.operators import market
 
-LISTING_PAD = r"^[ \t\r\n\f]+|[ \t\r\n\f]+$"
+LISTING_PAD = " \t\r\n\f"
 
 
 def matched_listings(listings: DataFrame) -> DataFrame:
     """One listing per normalised symbol: the one with the smallest ``listed_on``."""
-    sym = F.upper(F.regexp_replace("symbol", LISTING_PAD, ""))
+    sym = F.upper(F.btrim(F.col("symbol"), F.lit(LISTING_PAD)))
     best = F.min_by(F.struct("listed_on", "delisted_on"), F.struct("listed_on", "delisted_on"))
     return (
         listings.withColumn("symbol", sym)

@@ -15,6 +15,7 @@ is written to machine-local temporary folders.
 from __future__ import annotations
 
 import hashlib
+import threading
 import time
 import uuid
 from pathlib import Path
@@ -60,6 +61,8 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
 
 
 _COMMIT_SCHEMA = "version string, fingerprint string, committed_at timestamp"
+# Appends to one commit log from concurrent jobs of this application are serialised.
+_COMMIT_LOCK = threading.Lock()
 
 
 class TableStore:
@@ -83,7 +86,8 @@ class TableStore:
         record = self.spark.createDataFrame([(version, fp)], "version string, fingerprint string").withColumn(
             "committed_at", F.current_timestamp()
         )
-        record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
+        with _COMMIT_LOCK:
+            record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
 
     def write(self, df: DataFrame, name: str, fp: str = "", partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as a new version of ``name`` and commit it; returns its path."""

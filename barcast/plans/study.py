@@ -20,7 +20,7 @@ from barcast.plans import catalog
 from barcast.plans.storage import TableStore, fingerprint, store_for
 from barcast.sources import read_bar_snapshots, read_index_bars
 
-LEARNING_EXTRA = ("pred_daily", "Log_Adj_Close", "features_safe")
+LEARNING_EXTRA = ("pred_daily", "Log_Adj_Close")
 LEARNING_COLS = ("symbol", "bar_date", "horizon", "split", "features", "label", "persist_change") + LEARNING_EXTRA
 
 
@@ -102,14 +102,22 @@ class Study:
 
         return self._ensure("modeling_table", build, ("year",), rebuild=rebuild).drop("year")
 
-    def learning_sets(self, rebuild: bool = False) -> DataFrame:
-        """The written learning sets (partitioned by horizon and split)."""
+    def learning_sets(self, rebuild: bool = False, features_col: str = "features") -> DataFrame:
+        """The written learning sets (partitioned by horizon and split).
+
+        ``features_col="features_safe"`` gives the sets whose feature arrays hold the
+        look-ahead-free lagged labels (written as their own table when first used).
+        """
 
         def build() -> DataFrame:
             split = modeling.chronological_split(modeling.labelled_rows(self.modeling_table(rebuild=rebuild)))
+            if features_col == "features_safe":
+                split = split.withColumn("features", modeling.safe_features(split))
             return modeling.label_views(split, extra=LEARNING_EXTRA)
 
-        return self._ensure("learning_sets", build, ("horizon", "split"), rebuild=rebuild).select(*LEARNING_COLS)
+        name = "learning_sets" if features_col == "features" else f"learning_sets_{features_col}"
+        rows = self._ensure(name, build, ("horizon", "split"), rebuild=rebuild).select(*LEARNING_COLS)
+        return rows if features_col == "features" else rows.withColumnRenamed("features", features_col)
 
     # -- models ------------------------------------------------------------------------
 
@@ -128,7 +136,7 @@ class Study:
             path = self.store.latest(name, fp)
             if path is None:
                 if rows is None:
-                    rows = self.learning_sets()
+                    rows = self.learning_sets(features_col=features_col)
                 model = forest.fit_horizons(rows, {h: (depth, trees)}, features_col, seed)[h]
                 version, path = self.store.new_version(name)
                 model.write().save(path)
@@ -139,7 +147,8 @@ class Study:
     def forecasts(self, features_col: str = "features", presets=config.FOREST_PRESETS) -> DataFrame:
         """Train and test predictions of the per-horizon forests."""
         models = self.models(presets, features_col)
-        return forest.predict(models, self.learning_sets(), ("train", "test"), features_col, keep=("pred_daily", "Log_Adj_Close"))
+        rows = self.learning_sets(features_col=features_col)
+        return forest.predict(models, rows, ("train", "test"), features_col, keep=("pred_daily", "Log_Adj_Close"))
 
     # -- sweeps ------------------------------------------------------------------------
 
@@ -155,7 +164,7 @@ class Study:
         done = self.store.committed(stored)
         todo = [pt for fp, pt in wanted.items() if fp not in done]
         if todo:
-            rows = self.learning_sets().persist()
+            rows = self.learning_sets()
             for h in horizons:
                 points = [(d, t) for hh, d, t in todo if hh == h]
                 if not points:
@@ -166,7 +175,6 @@ class Study:
                     self.store.write(self.spark.createDataFrame([row], forest.SWEEP_SCHEMA).coalesce(1), stored, fp)
 
                 forest.sweep(rows, h, points, on_point=store_point)
-            rows.unpersist()
             done = self.store.committed(stored)
         paths = [self.store.version_path(stored, done[fp]) for fp in wanted]
         return self.spark.read.schema(forest.SWEEP_SCHEMA).parquet(*paths)
