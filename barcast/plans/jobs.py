@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import evaluate, forest, modeling
+from barcast.operators import evaluate, forest, modeling, symbol_forest
 from barcast.plans import study as st
 from barcast.plans.study import Study
 
@@ -48,6 +48,12 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.forest_levels(Study(spark, data_dir).forecasts())
 
 
+def forest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-row forecasts of one forest per symbol and horizon, each fitted on that
+    symbol's own train rows (the single-series study run over the whole panel)."""
+    return symbol_forest.per_symbol_forecasts(Study(spark, data_dir).learning_sets())
+
+
 def forest_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.forest_rmse(Study(spark, data_dir).forecasts())
 
