@@ -52,16 +52,16 @@ def forward_diff_columns() -> dict[str, Column]:
     return {config.label_col(h): F.col(config.lead_col(h)) - F.col("Log_Adj_Close") for h in config.HORIZONS}
 
 
-def lagged_diff_columns(key: str = "symbol", mode: str = "reference") -> dict[str, Column]:
+def lagged_diff_columns(key: str = "symbol", mode: str = "previous_label") -> dict[str, Column]:
     """Lagged label features.
 
-    ``reference``: the label of the previous row, ``x[t-1+h] - x[t-1]``; for h > 1 it
+    ``previous_label``: the label of the previous row, ``x[t-1+h] - x[t-1]``; for h > 1 it
     reads prices after the current row (look-ahead), kept for comparability.
     ``safe``: the change ending at the current row, ``x[t] - x[t-h]``.
     """
     w = series_window(key)
     x = F.col("Log_Adj_Close")
-    if mode == "reference":
+    if mode == "previous_label":
         return {config.lag_label_col(h): F.lead(x, n - 1).over(w) - F.lag(x, 1).over(w) for h, n in config.HORIZONS.items()}
     if mode == "safe":
         return {config.lag_label_col(h): x - F.lag(x, n).over(w) for h, n in config.HORIZONS.items()}
@@ -155,7 +155,7 @@ def add_backward(df: DataFrame, key: str = "symbol", rolling: str = "exact") ->
 
 
 def asset_features(
-    study_bars: DataFrame, lag_mode: str = "reference", rolling: str = "exact", fill: bool = True
+    study_bars: DataFrame, lag_mode: str = "previous_label", rolling: str = "exact", fill: bool = True
 ) -> DataFrame:
     """Full per-symbol feature table: logs, leads, labels, lagged labels, returns,
     volume diffs and rolling statistics; nulls and NaN filled with 0 when ``fill``."""
@@ -197,7 +197,7 @@ def _fill(expr: str) -> str:
     return f"coalesce(CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END, 0)"
 
 
-def _series_sql(source: str, key: str, suffix: str, name: str, with_labels: bool, lag_mode: str = "reference") -> str:
+def _series_sql(source: str, key: str, suffix: str, name: str, with_labels: bool, lag_mode: str = "previous_label") -> str:
     """CTEs ``{name}_l0`` … ``{name}`` computing one series table in DuckDB."""
     s = suffix
     w = f"(PARTITION BY {key} ORDER BY bar_date)"
@@ -213,7 +213,7 @@ def _series_sql(source: str, key: str, suffix: str, name: str, with_labels: bool
     l1 = []
     if with_labels:
         l1 += [f"lead({x}, {n}) OVER {w} AS {config.lead_col(h)}" for h, n in config.HORIZONS.items()]
-        if lag_mode == "reference":
+        if lag_mode == "previous_label":
             l1 += [
                 f"lead({x}, {n - 1}) OVER {w} - lag({x}, 1) OVER {w} AS {config.lag_label_col(h)}"
                 for h, n in config.HORIZONS.items()
@@ -255,7 +255,7 @@ def _asset_cols() -> list[str]:
     )
 
 
-def asset_features_sql(source: str = "study_bars", name: str = "asset", lag_mode: str = "reference") -> str:
+def asset_features_sql(source: str = "study_bars", name: str = "asset", lag_mode: str = "previous_label") -> str:
     """CTE text defining ``{name}_raw`` (unfilled) and ``{name}_features`` (filled)."""
     chain = _series_sql(source, "symbol", "", name, with_labels=True, lag_mode=lag_mode)
     raw = f"{name}_raw AS (SELECT symbol, bar_date, {', '.join(_asset_cols())} FROM {name}_l2)"
@@ -275,7 +275,7 @@ def _select_sql(cols: tuple[str, ...] | list[str], source: str = "asset_raw") ->
     return f"SELECT symbol, bar_date, {', '.join(cols)} FROM {source}"
 
 
-def _feature_query(cols, lag_mode: str = "reference") -> str:
+def _feature_query(cols, lag_mode: str = "previous_label") -> str:
     from barcast.operators.bars import STUDY_BARS_SQL
 
     return "WITH " + STUDY_BARS_SQL + ",\n" + asset_features_sql(lag_mode=lag_mode) + "\n" + _select_sql(cols)

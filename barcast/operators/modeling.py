@@ -22,11 +22,11 @@ VIEW_COLS = ("symbol", "bar_date", "features") + config.LABEL_COLS + config.LEAD
 
 
 def asset_features_ext(study_bars: DataFrame, rolling: str = "exact") -> DataFrame:
-    """Asset features (reference lagged labels) plus safe lagged labels and the
+    """Asset features (lagged labels taken from the previous row) plus safe lagged labels and the
     quarterly-label flag, filled with 0."""
     df = feat.add_logs(study_bars.select("symbol", "bar_date", "open", "high", "low", "adj_close", "volume"))
     safe = {SAFE_PREFIX + k: v for k, v in feat.lagged_diff_columns(mode="safe").items()}
-    df = df.withColumns({**feat.lead_columns(), **feat.lagged_diff_columns(mode="reference"), **safe})
+    df = df.withColumns({**feat.lead_columns(), **feat.lagged_diff_columns(mode="previous_label"), **safe})
     df = df.withColumns(feat.forward_diff_columns())
     df = df.withColumn("has_quarterly", F.col(config.lead_col("quarterly")).isNotNull())
     df = feat.add_backward(df, rolling=rolling)

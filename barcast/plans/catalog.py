@@ -130,7 +130,7 @@ def missing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Features.
 
 
-def _asset(spark: SparkSession, data_dir: str, cols: tuple[str, ...], lag_mode: str = "reference", rolling: str = "exact") -> DataFrame:
+def _asset(spark: SparkSession, data_dir: str, cols: tuple[str, ...], lag_mode: str = "previous_label", rolling: str = "exact") -> DataFrame:
     df = features.asset_features(study(spark, data_dir), lag_mode=lag_mode, rolling=rolling, fill=False)
     return df.select("symbol", "bar_date", *cols)
 
