@@ -10,6 +10,8 @@ stage (and every horizon or sweep point) that already finished.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,16 +167,19 @@ class Study:
         todo = [pt for fp, pt in wanted.items() if fp not in done]
         if todo:
             rows = self.learning_sets()
-            for h in horizons:
-                points = [(d, t) for hh, d, t in todo if hh == h]
-                if not points:
-                    continue
 
-                def store_point(row):
-                    fp = fingerprint(self.key, stored, row[0], row[1], row[2], config.FOREST_SEED)
-                    self.store.write(self.spark.createDataFrame([row], forest.SWEEP_SCHEMA).coalesce(1), stored, fp)
+            def store_point(row):
+                fp = fingerprint(self.key, stored, row[0], row[1], row[2], config.FOREST_SEED)
+                self.store.write(self.spark.createDataFrame([row], forest.SWEEP_SCHEMA).coalesce(1), stored, fp)
+
+            def sweep_horizon(h):
+                points = [(d, t) for hh, d, t in todo if hh == h]
+                if points:
+                    forest.sweep(rows, h, points, on_point=store_point)
 
-                forest.sweep(rows, h, points, on_point=store_point)
+            # Horizons are independent: their sweeps run as concurrent groups of jobs.
+            with ThreadPoolExecutor(max_workers=len(horizons)) as pool:
+                list(pool.map(sweep_horizon, horizons))
             done = self.store.committed(stored)
         paths = [self.store.version_path(stored, done[fp]) for fp in wanted]
         return self.spark.read.schema(forest.SWEEP_SCHEMA).parquet(*paths)
