@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast import config
+from barcast.functions.joins import sized_broadcast
 from barcast.operators import features as feat
 
 INDEX_BAR_COLS = ("index_code", "bar_date", "open", "high", "low", "close", "adj_close", "volume")
@@ -62,16 +63,17 @@ def join_market(asset: DataFrame, index_feats: DataFrame, code: str = config.BRO
     """Inner join of symbol features with the broad index's features on the trading day.
 
     Days on which the index has no bar disappear, as do index-only days. The index side
-    is bounded by one row per day of the study span, so it is broadcast.
+    is bounded by one row per day of the study span, so it is broadcast once its size
+    is checked.
     """
     market = index_feats.where(F.col("index_code") == code).drop("index_code")
-    return asset.join(F.broadcast(market), "bar_date", "inner")
+    return asset.join(sized_broadcast(market), "bar_date", "inner")
 
 
 def index_join_coverage(study_bars: DataFrame, index_bars: DataFrame, code: str = config.BROAD_INDEX) -> DataFrame:
     """Per symbol: study bars, and how many of them have no broad-index bar that day."""
     days = broad_index(index_bars, code).select("bar_date").distinct().withColumn("matched", F.lit(1))
-    joined = study_bars.select("symbol", "bar_date").join(F.broadcast(days), "bar_date", "left")
+    joined = study_bars.select("symbol", "bar_date").join(sized_broadcast(days), "bar_date", "left")
     return joined.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("bars"),
         F.sum(F.when(F.col("matched").isNull(), 1).otherwise(0)).cast("bigint").alias("unmatched"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions import finite_positive
+from barcast.functions.joins import sized_broadcast
 from barcast.operators import market
 
 LISTING_PAD = " \t\r\n\f"
@@ -101,7 +102,7 @@ def missing_sessions(bars: DataFrame, clean_index: DataFrame, code: str = "^QCMP
         return _history(bars).select("symbol", F.lit(0).cast("bigint").alias("missing"))
     lo, hi = F.lit(span["lo"]), F.lit(span["hi"])
     days = cal.sparkSession.range(1).select(F.explode(F.sequence(lo, hi)).alias("day"))
-    marked = days.join(F.broadcast(cal.withColumnRenamed("bar_date", "day").withColumn("is_session", F.lit(1))), "day", "left")
+    marked = days.join(sized_broadcast(cal.withColumnRenamed("bar_date", "day").withColumn("is_session", F.lit(1))), "day", "left")
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     upto = marked.select(
         "day",
@@ -118,8 +119,8 @@ def missing_sessions(bars: DataFrame, clean_index: DataFrame, code: str = "^QCMP
     ua = upto.select(F.col("day").alias("a"), F.col("upto").alias("upto_a"), F.col("is_session").alias("sess_a"))
     ub = upto.select(F.col("day").alias("b"), F.col("upto").alias("upto_b"))
     in_span = (
-        hist.join(F.broadcast(ua), "a", "left")
-        .join(F.broadcast(ub), "b", "left")
+        hist.join(sized_broadcast(ua), "a", "left")
+        .join(sized_broadcast(ub), "b", "left")
         .select(
             "symbol",
             F.when(F.col("overlap"), F.col("upto_b") - F.col("upto_a") + F.col("sess_a")).otherwise(0).alias("sessions"),
@@ -127,7 +128,7 @@ def missing_sessions(bars: DataFrame, clean_index: DataFrame, code: str = "^QCMP
     )
     on_sessions = (
         bars.select("symbol", "bar_date")
-        .join(F.broadcast(cal), "bar_date", "left_semi")
+        .join(sized_broadcast(cal), "bar_date", "left_semi")
         .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("covered"))
     )
