@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.functions.joins import sized_broadcast
 from barcast.llm.staging import checkpointed
 from barcast.llm.text_arrays import LETTERS, split_words, text_slices
 
@@ -121,7 +122,7 @@ def fit(
     spread = F.xxhash64("doc_id")
     toxic = known.where("toxic = 1").where(F.pmod(spread, F.lit(max(1, round(n * prior / max_toxic)))) == 0)
     every = max(1, round(docs.count() / max_unlabelled))
-    marked = docs.join(toxic.select("doc_id", "toxic"), "doc_id", "left")
+    marked = docs.join(sized_broadcast(toxic.select("doc_id", "toxic")), "doc_id", "left")
     marked = marked.select("text", F.col("toxic").isNotNull().alias("t"), (F.pmod(spread, F.lit(every)) == 0).alias("u"))
     sample = marked.where("t or u").withColumn("samples", F.struct("t", "u"))
     sets = checkpointed(word_sets(sample, "samples"))
