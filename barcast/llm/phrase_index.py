@@ -101,6 +101,7 @@ class Segment:
     positions: np.ndarray
 
     def __post_init__(self) -> None:
+        self.offsets = self.offsets.astype(np.int64)
         self.postings = np.repeat(np.arange(len(self.terms)), np.diff(self.offsets)) << 32 | self.positions
 
     def has(self, term: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
