@@ -9,38 +9,40 @@ are equal in id and text are one document: they stay or go together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm import jobs, phrase_index, quality_rules, secret_scan, simhash
 from barcast.llm.staging import stored
 
-# Identifies a row even if its id is null or taken by another text.
-KEY = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+def _key() -> Column:
+    """Identifies a row even if its id is null or taken by another text."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """``docs`` without the rows whose key is in the only column, ``key``, of ``keys``."""
-    return docs.join(keys, KEY == keys["key"], "left_anti")
+    return docs.join(keys, _key() == keys["key"], "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    judged = quality_rules.apply_rules(docs.withColumn("key", KEY), labels, keep=("doc_id", "key"))
+    judged = quality_rules.apply_rules(docs.withColumn("key", _key()), labels, keep=("doc_id", "key"))
     return _without(docs, judged.where("not kept").select("key"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs.select(KEY.alias("key"), "text"), shingle=4, max_bits=4, id_col="key")
+    groups = simhash.near_duplicates(docs.select(_key().alias("key"), "text"), shingle=4, max_bits=4, id_col="key")
     return _without(docs, groups.where("id != component_id").select(F.col("id").alias("key")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no passage of ten words of a benchmark text."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = phrase_index.contamination(docs.select(KEY.alias("key"), "text"), items, id_col="key")
+    found = phrase_index.contamination(docs.select(_key().alias("key"), "text"), items, id_col="key")
     return _without(docs, found.where("n_hit > 0").select(F.col("id").alias("key")))
 
 
