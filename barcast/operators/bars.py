@@ -15,6 +15,7 @@ to one row in the partial aggregation before the exchange.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,13 +58,24 @@ def _newest_key() -> Column:
     return F.struct("as_of", "snap_id")
 
 
+def _newest_number() -> Column:
+    """``_newest_key`` as one number: publication time, then ``snap_id`` in the lower 64 bits.
+
+    Unlike a struct, a decimal can be updated in place, so the aggregation hashes its rows
+    instead of sorting all of them first.
+    """
+    wide = "decimal(20,0)"
+    low = F.col("snap_id").cast(wide) + F.lit(Decimal(2**63))
+    return (F.unix_micros("as_of").cast(wide) * F.lit(Decimal(2**64)) + low).cast("decimal(38,0)")
+
+
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per (symbol, bar_date): the values of the newest valid line."""
-    best = F.max_by(F.struct(*BAR_COLS, "as_of", "snap_id"), _newest_key())
+    values = BAR_COLS + ("as_of", "snap_id")
     return (
-        valid.groupBy("symbol", "bar_date")
-        .agg(best.alias("v"))
-        .select("symbol", "bar_date", *[F.col(f"v.{c}").alias(c) for c in BAR_COLS + ("as_of", "snap_id")])
+        valid.withColumn("newest", _newest_number())
+        .groupBy("symbol", "bar_date")
+        .agg(*[F.max_by(c, "newest").alias(c) for c in values])
     )
 
 
@@ -162,7 +174,7 @@ def delivery_summary(lines: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("copies"),
             F.sum(F.col("reason").isNotNull().cast("long")).alias("rejected_copies"),
             F.first("sym").alias("sym"),
-            F.first(F.when(F.col("reason").isNull(), F.col("bar_date"))).alias("valid_date"),
+            F.first("bar_date").alias("valid_date"),
             F.min("as_of").alias("as_of"),
         )
     )
@@ -296,8 +308,7 @@ SELECT source_file,
        CAST(count(*) - count(DISTINCT snap_id) AS BIGINT) AS repeated_lines,
        CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS rejected,
        CAST(count(DISTINCT CASE WHEN sym <> '' THEN sym END) AS BIGINT) AS symbols,
-       min(CASE WHEN reason IS NULL THEN bar_date END) AS first_date,
-       max(CASE WHEN reason IS NULL THEN bar_date END) AS last_date,
+       min(bar_date) AS first_date, max(bar_date) AS last_date,
        min(as_of) AS first_as_of, max(as_of) AS last_as_of
 FROM classified_lines GROUP BY source_file"""
 )

@@ -15,6 +15,8 @@ rows per partition.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -99,49 +101,41 @@ def rolling_columns(key: str = "symbol", suffix: str = "") -> dict[str, Column]:
     return cols
 
 
-def _prefix_stats(df: DataFrame, value: str, specs: list[tuple[str, str | None, int]], key: str) -> DataFrame:
-    """Trailing mean/std of ``value`` from running sums: O(rows) instead of O(rows * k).
-
-    Values are centred on their series mean first, so the subtraction of two running
-    sums loses little precision. ``specs`` holds (mean column, std column or None, k).
-    """
-    w = series_window(key)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(key)
-    c, y = f"__c_{value}", f"__y_{value}"
-    n_, s1, s2 = f"__n_{value}", f"__s1_{value}", f"__s2_{value}"
-    df = df.withColumn(c, F.avg(value).over(whole))
-    df = df.withColumn(y, F.col(value) - F.col(c))
-    df = df.withColumns(
-        {
-            n_: F.count(y).over(running),
-            s1: F.sum(F.coalesce(F.col(y), F.lit(0.0))).over(running),
-            s2: F.sum(F.coalesce(F.col(y) * F.col(y), F.lit(0.0))).over(running),
-        }
-    )
-    out: dict[str, Column] = {}
-    for mean_col, std_col, k in specs:
-        n = F.col(n_) - F.lag(n_, k + 1, 0).over(w)
-        t1 = F.col(s1) - F.lag(s1, k + 1, 0.0).over(w)
-        t2 = F.col(s2) - F.lag(s2, k + 1, 0.0).over(w)
-        out[mean_col] = F.when(n > 0, F.col(c) + t1 / n)
-        if std_col is not None:
-            var = (t2 - t1 * t1 / n) / (n - 1)
-            out[std_col] = F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
-    return df.withColumns(out).drop(c, y, n_, s1, s2)
+def _frame_stats(values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and sample deviation over each value and the ``k`` before it; NaN where too few are known."""
+    frames = np.lib.stride_tricks.sliding_window_view(np.concatenate([np.full(k, np.nan), values]), k + 1)
+    known = ~np.isnan(frames)
+    n = known.sum(axis=1)
+    mean = np.divide(np.where(known, frames, 0.0).sum(axis=1), n, out=np.full(len(n), np.nan), where=n > 0)
+    squares = (np.where(known, frames - mean[:, None], 0.0) ** 2).sum(axis=1)
+    return mean, np.sqrt(np.divide(squares, n - 1, out=np.full(len(n), np.nan), where=n > 1))
 
 
 def add_rolling(df: DataFrame, key: str = "symbol", suffix: str = "", method: str = "exact") -> DataFrame:
-    """Add the 25 rolling statistics; ``method`` is ``exact`` (frames) or ``prefix``."""
+    """Add the 25 rolling statistics.
+
+    ``method`` is ``exact`` (window frames) or ``grouped``, which computes the frames of one
+    series at a time as arrays: a series has at most one row per trading day. Both subtract
+    the mean of the frame itself, so neither loses precision where a series is nearly flat.
+    """
     if method == "exact":
         return df.withColumns(rolling_columns(key, suffix))
-    if method != "prefix":
+    if method != "grouped":
         raise ValueError(f"unknown rolling method {method!r}")
-    ret_specs = [(f"{p}_mean{suffix}", f"{p}_std{suffix}", k) for p, k in config.FRAMES]
-    ret_specs.append((f"daily_mean{suffix}", None, config.DAILY_MEAN_FRAME))
-    vol_specs = [(f"{p}_volume_mean{suffix}", f"{p}_volume_std{suffix}", k) for p, k in config.FRAMES]
-    df = _prefix_stats(df, "log_return" + suffix, ret_specs, key)
-    return _prefix_stats(df, "log_volume" + suffix, vol_specs, key)
+    names = list(rolling_columns(key, suffix))
+
+    def one_series(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("bar_date", ignore_index=True)
+        returns, volumes = (rows[c + suffix].to_numpy(float) for c in ("log_return", "log_volume"))
+        out = {f"daily_mean{suffix}": _frame_stats(returns, config.DAILY_MEAN_FRAME)[0]}
+        for p, k in config.FRAMES:
+            out[f"{p}_mean{suffix}"], out[f"{p}_std{suffix}"] = _frame_stats(returns, k)
+            out[f"{p}_volume_mean{suffix}"], out[f"{p}_volume_std{suffix}"] = _frame_stats(volumes, k)
+        stats = pd.DataFrame({c: out[c] for c in names}).astype(object)
+        return pd.concat([rows, stats.where(stats.notna(), None)], axis=1)
+
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema] + [f"`{c}` double" for c in names]
+    return df.groupBy(key).applyInPandas(one_series, ", ".join(fields))
 
 
 def add_logs(bars: DataFrame) -> DataFrame:

@@ -49,7 +49,10 @@ def _best_split(x: np.ndarray, y: np.ndarray, w: np.ndarray):
     gain = parent - sse[pos]
     if not gain > 0:
         return None
-    threshold = (xs[pos[0], pos[1]] + xs[pos[0] + 1, pos[1]]) / 2.0
+    low, high = xs[pos[0], pos[1]], xs[pos[0] + 1, pos[1]]
+    threshold = (low + high) / 2.0
+    if threshold >= high:  # no number lies between neighbours
+        threshold = low
     return pos[1], threshold, gain
 
 

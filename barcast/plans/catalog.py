@@ -172,8 +172,11 @@ def rolling_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_stats_fast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 rolling statistics from running sums (bounded error, linear cost)."""
-    return _asset(spark, data_dir, config.RETURN_STAT_COLS + config.VOLUME_STAT_COLS, rolling="prefix")
+    """The 25 rolling statistics, computed one series at a time as arrays."""
+    logs = features.add_logs(study(spark, data_dir))
+    returns = logs.withColumns(features.scaled_return_columns()).select("symbol", "bar_date", "log_return", "log_volume")
+    wanted = config.RETURN_STAT_COLS + config.VOLUME_STAT_COLS
+    return features.add_rolling(returns, method="grouped").select("symbol", "bar_date", *wanted)
 
 
 def index_features(spark: SparkSession, data_dir: str) -> DataFrame:

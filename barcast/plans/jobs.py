@@ -18,6 +18,21 @@ from barcast.plans.study import Study
 FORECAST_COLS = ("symbol", "bar_date", "horizon", "split", "label", "prediction")
 
 
+def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean bars, written by year, with the rejected lines in a quarantine."""
+    return Study(spark, data_dir).stored_clean_bars()
+
+
+def quarantine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected bar lines with the first reason, written as a table."""
+    return Study(spark, data_dir).stored_quarantine()
+
+
+def load_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean index bars, written with a report of repeated days."""
+    return Study(spark, data_dir).stored_clean_index()
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole feature job: validate, feature, join with the market and write the
     modelling table (rebuilt and atomically replaced on every run)."""

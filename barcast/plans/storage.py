@@ -4,9 +4,11 @@ Every written table lives in ``<root>/<name>/_v/<version>`` and becomes visible
 when a commit record is appended to ``<root>/<name>/_commits``. Writers never touch an
 existing version, so a stop mid-write leaves at most an uncommitted folder that no
 reader sees, and an overwrite is atomic for readers: they resolve the newest commit.
-Commit records carry a fingerprint of the inputs, parameters and code, which lets a
-rerun reuse work that is already committed (finished horizons, sweep points) and
-makes it impossible to pick up output of other inputs or older code.
+Commit records carry the table's schema, so that an empty table can be read back, and a
+fingerprint. For stages that can be recomputed it covers the version of the input files,
+the parameters and the code, so a rerun reuses committed work (finished horizons, sweep
+points) but never output of other data or older code. State that can't be recomputed
+(streams, merged deliveries) is named by batch or delivery and outlives code changes.
 
 The root is read from ``spark.checkpoint.dir`` (a shared folder on a cluster); nothing
 is written to machine-local temporary folders.
@@ -15,20 +17,22 @@ is written to machine-local temporary folders.
 from __future__ import annotations
 
 import hashlib
+import json
 import threading
 import time
 import uuid
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _code_fingerprint() -> str:
     h = hashlib.sha1()
     pkg = Path(__file__).resolve().parents[1]
-    for p in sorted(pkg.rglob("*.py")):
+    for p in sorted(p for p in pkg.rglob("*.py") if "llm" not in p.relative_to(pkg).parts):
         h.update(p.relative_to(pkg).as_posix().encode())
         h.update(p.read_bytes())
     return h.hexdigest()[:12]
@@ -57,10 +61,17 @@ def shared_root(spark: SparkSession) -> str:
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for everything derived from the raw tables in ``data_dir``."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_root(spark)}/barcast/{tag}-{CODE_FINGERPRINT}"
+    return f"{shared_root(spark)}/barcast/{tag}"
 
 
-_COMMIT_SCHEMA = "version string, fingerprint string, committed_at timestamp"
+def files_version(table: DataFrame) -> str:
+    """Changes when a file of ``table`` is added, removed or rewritten."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    n, mixed = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+    return f"{n}:{mixed}"
+
+
+_COMMIT_SCHEMA = "version string, fingerprint string, committed_at timestamp, schema string"
 # Appends to one commit log from concurrent jobs of this application are serialised.
 _COMMIT_LOCK = threading.Lock()
 
@@ -82,10 +93,10 @@ class TableStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         return version, self.version_path(name, version)
 
-    def commit(self, name: str, version: str, fp: str = "") -> None:
-        record = self.spark.createDataFrame([(version, fp)], "version string, fingerprint string").withColumn(
-            "committed_at", F.current_timestamp()
-        )
+    def commit(self, name: str, version: str, fp: str = "", schema: str | None = None) -> None:
+        record = self.spark.createDataFrame(
+            [(version, fp, schema)], "version string, fingerprint string, schema string"
+        ).withColumn("committed_at", F.current_timestamp())
         with _COMMIT_LOCK:
             record.coalesce(1).write.mode("append").parquet(self._commits_path(name))
 
@@ -96,25 +107,31 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.commit(name, version, fp)
+        self.commit(name, version, fp, df.schema.json())
         return path
 
-    def latest(self, name: str, fp: str | None = None) -> str | None:
-        """Path of the newest committed version (with fingerprint ``fp`` if given)."""
+    def _newest(self, name: str, fp: str | None) -> Row | None:
+        """Version and schema of the newest commit (with fingerprint ``fp`` if given)."""
         try:
             commits = self.spark.read.schema(_COMMIT_SCHEMA).parquet(self._commits_path(name))
         except AnalysisException:
             return None
         if fp is not None:
             commits = commits.where(F.col("fingerprint") == fp)
-        row = commits.agg(F.max("version").alias("v")).first()
-        if row is None or row["v"] is None:
-            return None
-        return self.version_path(name, row["v"])
+        row = commits.agg(F.max("version").alias("version"), F.max_by("schema", "version").alias("schema")).first()
+        return row if row["version"] is not None else None
+
+    def latest(self, name: str, fp: str | None = None) -> str | None:
+        """Path of the newest committed version (with fingerprint ``fp`` if given)."""
+        row = self._newest(name, fp)
+        return None if row is None else self.version_path(name, row["version"])
 
     def read(self, name: str, fp: str | None = None) -> DataFrame | None:
-        path = self.latest(name, fp)
-        return None if path is None else self.spark.read.parquet(path)
+        row = self._newest(name, fp)
+        if row is None:
+            return None
+        schema = T.StructType.fromJson(json.loads(row["schema"]))
+        return self.spark.read.schema(schema).parquet(self.version_path(name, row["version"]))
 
     def fingerprints(self, name: str) -> set[str]:
         """Fingerprints of all committed versions of ``name`` (a small commit log)."""
@@ -135,7 +152,7 @@ class TableStore:
 
     def overwrite(self, df: DataFrame, name: str, fp: str = "", partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Atomically replace ``name`` by ``df`` and return the stored table."""
-        return self.spark.read.parquet(self.write(df, name, fp, partition_by))
+        return self.spark.read.schema(df.schema).parquet(self.write(df, name, fp, partition_by))
 
 
 def store_for(spark: SparkSession, data_dir: str) -> TableStore:

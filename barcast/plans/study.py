@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from barcast import config
 from barcast.operators import bars, evaluate, forest, market, modeling
 from barcast.plans import catalog
-from barcast.plans.storage import TableStore, fingerprint, store_for
+from barcast.functions import normalise_symbol
+from barcast.plans.storage import TableStore, files_version, fingerprint, store_for
 from barcast.sources import read_bar_snapshots, read_index_bars
 
 LEARNING_EXTRA = ("pred_daily", "Log_Adj_Close")
@@ -48,7 +49,8 @@ class Study:
         self.as_of = as_of
         self.rolling = rolling
         self.store = store or store_for(spark, data_dir)
-        self.key = fingerprint(data_dir, self.symbols, as_of, rolling)
+        raw = (read_bar_snapshots(spark, data_dir), read_index_bars(spark, data_dir))
+        self.key = fingerprint(*map(files_version, raw), self.symbols, as_of, rolling)
 
     # -- raw stages --------------------------------------------------------------------
 
@@ -56,13 +58,12 @@ class Study:
         lines = read_bar_snapshots(self.spark, self.data_dir)
         if self.as_of is not None:
             lines = bars.known_at(lines, self.as_of)
+        if self.symbols:
+            lines = lines.where(normalise_symbol("symbol").isin(list(self.symbols)))
         return lines
 
     def clean_bars(self) -> DataFrame:
-        clean = bars.clean_bars(self.lines())
-        if self.symbols:
-            clean = clean.where(F.col("symbol").isin(list(self.symbols)))
-        return clean
+        return bars.clean_bars(self.lines())
 
     def clean_index(self) -> DataFrame:
         return market.clean_index_bars(read_index_bars(self.spark, self.data_dir))
@@ -72,37 +73,41 @@ class Study:
     def _ensure(self, name: str, build, partition_by: tuple[str, ...] = (), rebuild: bool = False) -> DataFrame:
         fp = fingerprint(self.key, name)
         if not rebuild:
-            path = self.store.latest(name, fp)
-            if path is not None:
-                return self.spark.read.parquet(path)
-        return self.store.overwrite(build(), name, fp, partition_by)
-
-    def write_ingest(self, rebuild: bool = False) -> None:
-        """Quarantine, clean bars (by year) and clean index bars as tables."""
-        self._ensure("quarantine", lambda: bars.quarantine(self.lines()), rebuild=rebuild)
-        self._ensure(
-            "clean_bars", lambda: self.clean_bars().withColumn("year", F.year("bar_date")), ("year",), rebuild=rebuild
-        )
-        self._ensure("clean_index", self.clean_index, rebuild=rebuild)
-
-    def stored_clean_bars(self) -> DataFrame:
-        self.write_ingest()
-        return self.store.read("clean_bars", fingerprint(self.key, "clean_bars")).drop("year")
-
-    def stored_clean_index(self) -> DataFrame:
-        self.write_ingest()
-        return self.store.read("clean_index", fingerprint(self.key, "clean_index"))
+            stored = self.store.read(name, fp)
+            if stored is not None:
+                return stored
+        rows = build()
+        if partition_by:  # else every task writes a file into every partition
+            rows = rows.hint("rebalance", *partition_by)
+        return self.store.overwrite(rows, name, fp, partition_by)
+
+    def stored_quarantine(self, rebuild: bool = False) -> DataFrame:
+        """Rejected lines with their reason, written as a table of their own."""
+        return self._ensure("quarantine", lambda: bars.quarantine(self.lines()), rebuild=rebuild)
+
+    def stored_clean_bars(self, rebuild: bool = False) -> DataFrame:
+        """Clean bars, written by year; the lines that they leave out go to the quarantine."""
+        self.stored_quarantine(rebuild)
+        by_year = self.clean_bars().withColumn("year", F.year("bar_date"))
+        return self._ensure("clean_bars", lambda: by_year, ("year",), rebuild=rebuild).drop("year")
+
+    def stored_clean_index(self, rebuild: bool = False) -> DataFrame:
+        """Clean index bars, written with a report of the days that were delivered twice."""
+        raw = read_index_bars(self.spark, self.data_dir)
+        self._ensure("index_duplicates", lambda: market.index_duplicates(raw), rebuild=rebuild)
+        return self._ensure("clean_index", self.clean_index, rebuild=rebuild)
 
     def modeling_table(self, rebuild: bool = False) -> DataFrame:
         """The written modelling table (partitioned by year of ``bar_date``)."""
 
         def build() -> DataFrame:
-            self.write_ingest(rebuild=rebuild)
-            study = bars.filter_years(self.stored_clean_bars())
-            joined = modeling.market_features(study, self.stored_clean_index(), rolling=self.rolling)
+            study = bars.filter_years(self.stored_clean_bars(rebuild))
+            joined = modeling.market_features(study, self.stored_clean_index(rebuild), rolling=self.rolling)
             return modeling.modeling_table(joined).withColumn("year", F.year("bar_date"))
 
-        return self._ensure("modeling_table", build, ("year",), rebuild=rebuild).drop("year")
+        # A point-in-time table carries its moment in its name.
+        name = "modeling_table" if self.as_of is None else f"modeling_table/as_of={self.as_of}".replace(" ", "T").replace(":", "")
+        return self._ensure(name, build, ("year",), rebuild=rebuild).drop("year")
 
     def learning_sets(self, rebuild: bool = False, features_col: str = "features") -> DataFrame:
         """The written learning sets (partitioned by horizon and split).
@@ -147,10 +152,14 @@ class Study:
         return out
 
     def forecasts(self, features_col: str = "features", presets=config.FOREST_PRESETS) -> DataFrame:
-        """Train and test predictions of the per-horizon forests."""
-        models = self.models(presets, features_col)
-        rows = self.learning_sets(features_col=features_col)
-        return forest.predict(models, rows, ("train", "test"), features_col, keep=("pred_daily", "Log_Adj_Close"))
+        """Train and test predictions of the per-horizon forests, written once for all metrics."""
+
+        def build() -> DataFrame:
+            models = self.models(presets, features_col)
+            rows = self.learning_sets(features_col=features_col)
+            return forest.predict(models, rows, ("train", "test"), features_col, keep=("pred_daily", "Log_Adj_Close"))
+
+        return self._ensure(f"forecasts/{features_col}/{fingerprint(sorted(presets.items()))}", build)
 
     # -- sweeps ------------------------------------------------------------------------
 

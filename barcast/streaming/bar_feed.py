@@ -9,8 +9,8 @@ handled in ``foreachBatch``:
 * derived per-symbol tables (last close, persistence forecast, backward features,
   forest forecasts) are recomputed for the symbols the batch touched.
 
-Each output of a batch is a committed table version fingerprinted by the batch id,
-so a batch that is replayed after a failure is skipped if it already committed, and
+Each output of a batch is a committed table version fingerprinted by the batch id. A
+batch that is replayed after a stop writes just the outputs that were not committed, and
 the stream's checkpoint makes a restart continue with the next unprocessed lines.
 Because "newest version wins" is associative, the current clean table is the same
 newest-version reduction over all committed changes, whatever the order and size
@@ -80,22 +80,24 @@ class BarFeed:
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         tag = f"batch-{batch_id:012d}"
-        changes = self._table("clean_changes")
-        if tag in self.store.committed(changes):
-            return
+
+        def written(part: str, build: Callable[[], DataFrame]) -> DataFrame:
+            """The batch's rows of one output, written unless an earlier try has done so."""
+            stored = self.store.read(self._table(part), tag)
+            if stored is not None:
+                return stored
+            return self.store.overwrite(build().withColumn("batch_id", F.lit(batch_id)), self._table(part), tag)
+
         lines = lines.persist()
-        quarantined = bars.quarantine(lines).withColumn("batch_id", F.lit(batch_id))
-        self.store.write(quarantined, self._table("quarantine_changes"), tag)
-        versions = bars.latest_versions(bars.valid_lines(lines)).withColumn("batch_id", F.lit(batch_id))
-        self.store.write(versions, changes, tag)
+        written("quarantine_changes", lambda: bars.quarantine(lines))
+        versions = written("clean_changes", lambda: bars.latest_versions(bars.valid_lines(lines)))
+        lines.unpersist()
         if self.derived:
             touched = versions.select("symbol").distinct()
             view = self.clean_view().join(touched, "symbol", "left_semi").persist()
             for name, _, build in self.derived:
-                rows = build(view).withColumn("batch_id", F.lit(batch_id))
-                self.store.write(rows, self._table(f"{name}_changes"), tag)
+                written(f"{name}_changes", lambda: build(view))
             view.unpersist()
-        lines.unpersist()
 
     # -- views -------------------------------------------------------------------------
 
