@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0  # below the lowest score of a piece
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-MAX_KNOWN_WORDS = 200_000  # remembered at once by a task
+MAX_KNOWN_WORDS = 400_000  # remembered at once by a task
 
 
 @dataclass
@@ -61,26 +61,26 @@ class TokenCounter(dict):
         self.words = re.compile("(?s).+") if inside or SPACE not in vocabulary.scores else WORD
 
     def __missing__(self, word: str) -> tuple[int, float]:
-        ending: list[list[tuple[int, float]]] = [[] for _ in word]
+        size = len(word)
+        ending: list[list[tuple[int, float]]] = [[] for _ in range(size)]
         for end, piece in self.pieces.iter(word) if len(self.pieces) else ():
-            ending[end].append(piece)
+            ending[end].append(piece)  # the longest comes first
         # Best sum, number of pieces, and whether the last is an unknown one, up to each character.
-        best = [(0.0, 0, False)]
-        for end, found in enumerate(ending):
-            here = None
-            for length, score in sorted(found, reverse=True):
-                total, n, _ = best[end + 1 - length]
-                if here is None or total + score > here[0]:
-                    here = (total + score, n + 1, False)
-            if all(length > 1 for length, _ in found):
-                total, n, after_unknown = best[end]
-                if here is None or total + self.unknown > here[0]:
-                    more = len(word[end].encode()) if self.vocabulary.bytes_for_unknown else not after_unknown
-                    here = (total + self.unknown, n + more, True)
-            best.append(here)
+        totals, counts, unknown = [0.0] * (size + 1), [0] * (size + 1), [False] * (size + 1)
+        for end, found in enumerate(ending, 1):
+            best, start, length = None, end - 1, 0
+            for length, score in found:
+                total = totals[end - length] + score
+                if best is None or total > best:
+                    best, start = total, end - length
+            if length == 1 or (best is not None and totals[end - 1] + self.unknown <= best):
+                totals[end], counts[end] = best, counts[start] + 1
+                continue
+            more = len(word[end - 1].encode()) if self.vocabulary.bytes_for_unknown else not unknown[end - 1]
+            totals[end], counts[end], unknown[end] = totals[end - 1] + self.unknown, counts[end - 1] + more, True
         if len(self) >= MAX_KNOWN_WORDS:
             self.clear()
-        self[word] = best[-1][1], best[-1][0]
+        self[word] = counts[size], totals[size]
         return self[word]
 
     def count(self, text: str) -> tuple[int, float]:
