@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars, evaluate, features, market, modeling, quality
+from barcast.operators import bars, drift, evaluate, features, market, modeling, quality
 from barcast.sources import read_bar_snapshots, read_index_bars, read_listings
 
 # ---------------------------------------------------------------------------------------
@@ -171,12 +171,20 @@ def rolling_volume_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return _asset(spark, data_dir, config.VOLUME_STAT_COLS)
 
 
+def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = features.add_logs(study(spark, data_dir))
+    return logs.withColumns(features.scaled_return_columns()).select("symbol", "bar_date", "log_return", "log_volume")
+
+
 def rolling_stats_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 rolling statistics, computed one series at a time as arrays."""
-    logs = features.add_logs(study(spark, data_dir))
-    returns = logs.withColumns(features.scaled_return_columns()).select("symbol", "bar_date", "log_return", "log_volume")
     wanted = config.RETURN_STAT_COLS + config.VOLUME_STAT_COLS
-    return features.add_rolling(returns, method="grouped").select("symbol", "bar_date", *wanted)
+    return features.add_rolling(_returns(spark, data_dir), method="grouped").select("symbol", "bar_date", *wanted)
+
+
+def rolling_stats_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest gap between the fast and the exact rolling statistics of each symbol."""
+    return drift.rolling_drift(_returns(spark, data_dir))
 
 
 def index_features(spark: SparkSession, data_dir: str) -> DataFrame:

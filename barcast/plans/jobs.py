@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import evaluate, forest, modeling, symbol_forest
+from barcast.operators import drift, evaluate, forest, modeling, symbol_forest
 from barcast.plans import study as st
 from barcast.plans.study import Study
 
@@ -69,6 +69,29 @@ def forest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbol_forest.per_symbol_forecasts(Study(spark, data_dir).learning_sets())
 
 
+def forest_per_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of per-symbol and pooled forests on the same test rows, and which are lower."""
+    study = Study(spark, data_dir)
+    pooled = study.forecasts().where("split = 'test'")
+    own = symbol_forest.per_symbol_forecasts(study.learning_sets())
+    own = own.select("symbol", "bar_date", "horizon", F.col("prediction").alias("own"))
+    alone = pooled.join(own, ["symbol", "bar_date", "horizon"]).withColumn("prediction", F.col("own")).drop("own")
+
+    def test_metrics(forecasts: DataFrame, name: str) -> DataFrame:
+        return st.forest_metrics(forecasts).where("split = 'test'").select("horizon", "metric", F.col("value").alias(name))
+
+    rows = pooled.groupBy("horizon").agg(F.count("*").alias("n"))
+    both = test_metrics(alone, "per_symbol").join(test_metrics(pooled, "pooled"), ["horizon", "metric"]).join(rows, "horizon")
+    better = F.when(F.col("per_symbol") < F.col("pooled"), "per_symbol").when(F.col("per_symbol") > F.col("pooled"), "pooled")
+    return both.select("horizon", "metric", "n", "per_symbol", "pooled", better.alias("better"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input moved between the train and the test period."""
+    table = Study(spark, data_dir).modeling_table()
+    return drift.feature_drift(modeling.chronological_split(modeling.labelled_rows(table)))
+
+
 def forest_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.forest_rmse(Study(spark, data_dir).forecasts())
 
