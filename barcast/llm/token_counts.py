@@ -41,7 +41,8 @@ class UnigramVocabulary:
         """Pieces and scores of a SentencePiece model file."""
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = range(model.get_piece_size())
-        plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+        plain = [i for i in ids if not any(kind(i) for kind in special)]
         return cls({model.id_to_piece(i): model.get_score(i) for i in plain}, any(map(model.is_byte, ids)))
 
 
