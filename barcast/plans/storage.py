@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 
 def _code_fingerprint() -> str:
+    """Hash of the code that stored stages depend on; the corpus operators are no part of it."""
     h = hashlib.sha1()
     pkg = Path(__file__).resolve().parents[1]
     for p in sorted(p for p in pkg.rglob("*.py") if "llm" not in p.relative_to(pkg).parts):

@@ -240,17 +240,12 @@ def latest_rows(table: DataFrame) -> DataFrame:
 
 def forecast_latest(models: dict[str, RandomForestRegressionModel], table: DataFrame) -> DataFrame:
     """Forecasts of every symbol's newest modelling row at the modelled horizons."""
-    newest = forest.vectors(latest_rows(table))
-    out = None
-    for h, model in models.items():
-        scored = model.transform(newest).select(
-            "symbol",
-            "bar_date",
-            F.lit(h).alias("horizon"),
-            F.col("prediction").alias("pred_change"),
-            (F.col("Log_Adj_Close") + F.col("prediction")).alias("pred_log_price"),
-        )
-        out = scored if out is None else out.unionByName(scored)
+    scored = forest.vectors(latest_rows(table))
+    for h, model in models.items():  # all models over the same rows, which are computed once
+        scored = model.transform(scored, {model.predictionCol: f"change_{h}"})
+    changes = [F.struct(F.lit(h).alias("horizon"), F.col(f"change_{h}").alias("pred_change")) for h in models]
+    out = scored.select("symbol", "bar_date", "Log_Adj_Close", F.inline(F.array(*changes)))
+    out = out.withColumn("pred_log_price", F.col("Log_Adj_Close") + F.col("pred_change")).drop("Log_Adj_Close")
     return out.withColumn("pred_price", F.exp("pred_log_price"))
 
 

@@ -6,8 +6,6 @@ import math
 from datetime import date, timedelta
 
 import pytest
-from pyspark.sql import functions as F
-
 from barcast import config
 from barcast.operators import evaluate, features, modeling
 
