@@ -161,6 +161,20 @@ class Study:
 
         return self._ensure(f"forecasts/{features_col}/{fingerprint(sorted(presets.items()))}", build)
 
+    # -- points ------------------------------------------------------------------------
+
+    def points(self, name: str, keys: list[tuple], build, schema: str, parallelism: int = 5) -> DataFrame:
+        """The rows ``build(*key)`` of all ``keys``. Each is written when it is done, and a
+        rerun builds only the missing ones."""
+        wanted = {fingerprint(self.key, name, key): key for key in keys}
+        done = self.store.committed(name)
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            todo = [(fp, key) for fp, key in wanted.items() if fp not in done]
+            list(pool.map(lambda item: self.store.write(build(*item[1]), name, item[0]), todo))
+        done = self.store.committed(name) if todo else done
+        paths = [self.store.version_path(name, done[fp]) for fp in wanted]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     # -- sweeps ------------------------------------------------------------------------
 
     def sweep(self, name: str, points_of, horizons=config.MODEL_HORIZONS) -> DataFrame:
