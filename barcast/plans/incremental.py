@@ -75,9 +75,8 @@ def read_schema():
 
 
 def modeling_rows(clean: DataFrame, clean_index: DataFrame) -> DataFrame:
-    """Modelling view rows from clean bars and clean index bars."""
-    joined = modeling.market_features(bars.filter_years(clean), clean_index)
-    return modeling.modeling_view(modeling.modeling_table(joined))
+    """Modelling table rows from clean bars and clean index bars."""
+    return modeling.modeling_table(modeling.market_features(bars.filter_years(clean), clean_index))
 
 
 class FeatureTable:
@@ -89,14 +88,23 @@ class FeatureTable:
         self.bars_table = bars_table
         self.name = name
 
-    def read(self) -> DataFrame | None:
+    def read(self, version_id: str | None = None) -> DataFrame | None:
+        """The modelling view: the newest, or that of a given build or delivery."""
+        df = self.store.read(self.name, version_id)
+        return None if df is None else modeling.modeling_view(df)
+
+    def read_whole(self) -> DataFrame | None:
+        """The modelling table, which also has log prices and the labels known at each row."""
         df = self.store.read(self.name)
-        return None if df is None else df.select(*modeling.VIEW_COLS)
+        return None if df is None else df.drop("year")
+
+    def _write(self, rows: DataFrame, version_id: str) -> None:
+        by_year = rows.withColumn("year", F.year("bar_date")).hint("rebalance", "year")
+        self.store.write(by_year, self.name, version_id, ("year",))
 
     def build(self, clean_index: DataFrame, build_id: str) -> DataFrame:
         """Full build from the current clean table, written as one committed version."""
-        rows = modeling_rows(self.bars_table.read(), clean_index).withColumn("year", F.year("bar_date"))
-        self.store.write(rows, self.name, build_id, ("year",))
+        self._write(modeling_rows(self.bars_table.read(), clean_index), build_id)
         return self.read()
 
     def refresh(self, delivery: DataFrame, clean_index: DataFrame, delivery_id: str) -> DataFrame:
@@ -108,10 +116,9 @@ class FeatureTable:
         touched = bars.valid_lines(delivery).select("symbol").distinct()
         clean = self.bars_table.merge(delivery, delivery_id)
         fresh = modeling_rows(clean.join(touched, "symbol", "left_semi"), clean_index)
-        stored = self.read()
+        stored = self.read_whole()
         kept = stored.join(touched, "symbol", "left_anti") if stored is not None else None
-        rows = fresh if kept is None else kept.unionByName(fresh)
-        self.store.write(rows.withColumn("year", F.year("bar_date")), self.name, delivery_id, ("year",))
+        self._write(fresh if kept is None else kept.unionByName(fresh), delivery_id)
         return self.read()
 
 

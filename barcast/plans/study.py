@@ -252,15 +252,20 @@ def latest_rows(table: DataFrame) -> DataFrame:
     )
 
 
-def forecast_latest(models: dict[str, RandomForestRegressionModel], table: DataFrame) -> DataFrame:
-    """Forecasts of every symbol's newest modelling row at the modelled horizons."""
+def latest_forecasts(models: dict[str, RandomForestRegressionModel], table: DataFrame) -> DataFrame:
+    """Log prices of every symbol's newest modelling row and its forecasts by the given models."""
     scored = forest.vectors(latest_rows(table))
     for h, model in models.items():  # all models over the same rows, which are computed once
         scored = model.transform(scored, {model.predictionCol: f"change_{h}"})
     changes = [F.struct(F.lit(h).alias("horizon"), F.col(f"change_{h}").alias("pred_change")) for h in models]
-    out = scored.select("symbol", "bar_date", "Log_Adj_Close", F.inline(F.array(*changes)))
-    out = out.withColumn("pred_log_price", F.col("Log_Adj_Close") + F.col("pred_change")).drop("Log_Adj_Close")
-    return out.withColumn("pred_price", F.exp("pred_log_price"))
+    by_horizon = F.array(*changes).cast("array<struct<horizon: string, pred_change: double>>")  # also without models
+    out = scored.select("symbol", "bar_date", "Log_Adj_Close", F.inline(by_horizon))
+    return out.withColumn("pred_log_price", F.col("Log_Adj_Close") + F.col("pred_change"))
+
+
+def forecast_latest(models: dict[str, RandomForestRegressionModel], table: DataFrame) -> DataFrame:
+    """Forecasts of every symbol's newest modelling row at the modelled horizons."""
+    return latest_forecasts(models, table).drop("Log_Adj_Close").withColumn("pred_price", F.exp("pred_log_price"))
 
 
 # ---------------------------------------------------------------------------------------
