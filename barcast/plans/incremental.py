@@ -11,13 +11,20 @@ and merging the same lines again changes nothing (newest version wins either way
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast import config
 from barcast.operators import bars, market, modeling
 from barcast.plans.storage import TableStore
 
 MANIFEST_SCHEMA = "year int, path string"
+# Bars after a row that its labels read, and before it that its features read (the longest
+# trailing frame over returns, which themselves reach back a few bars).
+LOOK_AHEAD = max(config.HORIZONS.values())
+LOOK_BACK = max(k for _, k in config.FRAMES) + max(config.RETURN_SPECS[0][1:])
 
 
 class CleanBarTable:
@@ -79,8 +86,27 @@ def modeling_rows(clean: DataFrame, clean_index: DataFrame) -> DataFrame:
     return modeling.modeling_table(modeling.market_features(bars.filter_years(clean), clean_index))
 
 
+def affected_bars(study_bars: DataFrame, changed: DataFrame) -> DataFrame:
+    """The bars that rows changed by a delivery are computed from.
+
+    ``changed`` has the ``first_change`` of each symbol of the delivery. Rows from
+    ``LOOK_AHEAD`` bars before it on may change, which ``affected`` marks; the ``LOOK_BACK``
+    bars before those only feed them.
+    """
+    series = Window.partitionBy("symbol")
+    rows = study_bars.join(changed, "symbol")
+    rows = rows.withColumn("place", F.row_number().over(series.orderBy("bar_date")))
+    rows = rows.withColumn("same", F.count(F.when(F.col("bar_date") < F.col("first_change"), 1)).over(series))
+    rows = rows.withColumn("affected", F.col("place") > F.col("same") - LOOK_AHEAD)
+    return rows.where(F.col("place") > F.col("same") - LOOK_AHEAD - LOOK_BACK).drop("place", "same", "first_change")
+
+
 class FeatureTable:
-    """The stored modelling table, refreshed per delivery for the symbols it touches."""
+    """The stored modelling table, of which a delivery replaces just what it can change.
+
+    Like the clean bars, the table is kept by year, and a small manifest names the folder of
+    each year. All manifests stay readable, so that versions can be compared.
+    """
 
     def __init__(self, store: TableStore, bars_table: CleanBarTable, name: str = "feature_table"):
         self.store = store
@@ -88,37 +114,68 @@ class FeatureTable:
         self.bars_table = bars_table
         self.name = name
 
-    def read(self, version_id: str | None = None) -> DataFrame | None:
-        """The modelling view: the newest, or that of a given build or delivery."""
-        df = self.store.read(self.name, version_id)
-        return None if df is None else modeling.modeling_view(df)
-
-    def read_whole(self) -> DataFrame | None:
-        """The modelling table, which also has log prices and the labels known at each row."""
-        df = self.store.read(self.name)
-        return None if df is None else df.drop("year")
+    @property
+    def _manifest(self) -> str:
+        return f"{self.name}/manifest"
 
-    def _write(self, rows: DataFrame, version_id: str) -> None:
+    def _years(self, version_id: str | None = None) -> dict[int, str]:
+        manifest = self.store.read(self._manifest, version_id)
+        return {} if manifest is None else {r["year"]: r["path"] for r in manifest.collect()}
+
+    def read_whole(self, version_id: str | None = None) -> DataFrame | None:
+        """The modelling table, which also has log prices and the labels known at each row:
+        the newest, or that of a given build or delivery. None before the first."""
+        written = self.store.read(self.name)
+        if written is None:
+            return None
+        paths, schema = self._years(version_id).values(), written.drop("year").schema
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def read(self, version_id: str | None = None) -> DataFrame:
+        """The modelling view of :meth:`read_whole`."""
+        return modeling.modeling_view(self.read_whole(version_id))
+
+    def _replace_years(self, rows: DataFrame, first_year: int, version_id: str) -> None:
+        """Commit a version whose years from ``first_year`` on are ``rows``."""
         by_year = rows.withColumn("year", F.year("bar_date")).hint("rebalance", "year")
-        self.store.write(by_year, self.name, version_id, ("year",))
+        path = self.store.write(by_year, self.name, version_id, ("year",))
+        years = {y: p for y, p in self._years().items() if y < first_year}
+        written = self.spark.read.schema(by_year.schema).parquet(path).select("year").distinct().collect()
+        years |= {r["year"]: f"{path}/year={r['year']}" for r in written}
+        self._commit(years, version_id)
+
+    def _commit(self, years: dict[int, str], version_id: str) -> None:
+        manifest = self.spark.createDataFrame(sorted(years.items()), MANIFEST_SCHEMA).coalesce(1)
+        self.store.write(manifest, self._manifest, version_id)
 
     def build(self, clean_index: DataFrame, build_id: str) -> DataFrame:
-        """Full build from the current clean table, written as one committed version."""
-        self._write(modeling_rows(self.bars_table.read(), clean_index), build_id)
+        """Full build from the current clean table, unless ``build_id`` is committed."""
+        if build_id not in self.store.fingerprints(self._manifest):
+            self._replace_years(modeling_rows(self.bars_table.read(), clean_index), config.STUDY_FIRST_YEAR, build_id)
         return self.read()
 
     def refresh(self, delivery: DataFrame, clean_index: DataFrame, delivery_id: str) -> DataFrame:
-        """Merge ``delivery`` into the clean bars, then recompute the rows of the symbols
-        it touched (their leads, lags and frames may all change) and keep every other
-        row as stored. Equal to a full rebuild over all lines."""
-        if delivery_id in self.store.fingerprints(self.name):
+        """Merge ``delivery`` into the clean bars and recompute the rows it can change: those
+        of its symbols from ``LOOK_AHEAD`` bars before their first changed bar on. Years before
+        all of these are not read. Equal to a full rebuild over all lines."""
+        if delivery_id in self.store.fingerprints(self._manifest):
             return self.read()
-        touched = bars.valid_lines(delivery).select("symbol").distinct()
+        changed = bars.valid_lines(delivery).groupBy("symbol").agg(F.min("bar_date").alias("first_change"))
         clean = self.bars_table.merge(delivery, delivery_id)
-        fresh = modeling_rows(clean.join(touched, "symbol", "left_semi"), clean_index)
+        needed = affected_bars(bars.filter_years(clean), changed)
+        starts = needed.where("affected").groupBy("symbol").agg(F.min("bar_date").alias("start")).persist()
+        first_year = starts.agg(F.min(F.year("start"))).first()[0]
         stored = self.read_whole()
-        kept = stored.join(touched, "symbol", "left_anti") if stored is not None else None
-        self._write(fresh if kept is None else kept.unionByName(fresh), delivery_id)
+        if first_year is None and stored is not None:  # no bar of the study years has changed
+            self._commit(self._years(), delivery_id)
+            return self.read()
+        first_year = first_year or config.STUDY_FIRST_YEAR
+        rows = modeling_rows(needed, clean_index).join(starts, "symbol").where("bar_date >= start").drop("start")
+        if stored is not None:
+            later = stored.where(F.col("bar_date") >= date(first_year, 1, 1)).join(starts, "symbol", "left")
+            rows = rows.unionByName(later.where("start is null or bar_date < start").drop("start"))
+        self._replace_years(rows, first_year, delivery_id)
+        starts.unpersist()
         return self.read()
 
 

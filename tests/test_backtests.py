@@ -8,11 +8,14 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from conftest import data_root
+from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars, forest, market, model_kinds, table_diff, walk_forward
+from barcast.functions import normalise_symbol
+from barcast.operators import bars, forest, market, model_kinds, modeling, table_diff, walk_forward
 from barcast.operators.bars import utc_instant
 from barcast.plans import backtest
+from barcast.plans.incremental import CleanBarTable, FeatureTable, modeling_rows
 from barcast.plans.nightly import NightlyJob
 from barcast.plans.storage import TableStore
 from barcast.plans.study import Study
@@ -125,6 +128,24 @@ def test_view_changes_by_hand(spark):
     assert table_diff.view_changes(old, old).isEmpty()
 
 
+def test_refresh_recomputes_only_rows_that_a_delivery_can_change(spark, tmp_path):
+    folder = f"{data_root()}/sf0.01"
+    lines, index = read_bar_snapshots(spark, folder), market.clean_index_bars(read_index_bars(spark, folder))
+    symbol = normalise_symbol("symbol")
+    lines = lines.where(symbol.isin("KWRX", "AGIAC", "AFKOY")).withColumn("late", F.col("as_of") >= utc_instant("2018-04-01 00:00:00"))
+    store = TableStore(spark, str(tmp_path))
+    table = FeatureTable(store, CleanBarTable(store))
+    first = table.refresh(lines.where("not late"), index, "first")
+    years = table._years()
+    # New days of long series leave the years before the last two as they are.
+    table.refresh(lines.where(F.col("late") & (symbol != "KWRX")), index, "new days")
+    assert table._years()[2012] == years[2012] and table._years()[2018] != years[2018]
+    found = table.refresh(lines.where(F.col("late") & (symbol == "KWRX")), index, "corrections")
+    want = modeling.modeling_view(modeling_rows(bars.clean_bars(lines), index))
+    assert table_diff.view_changes(found, want).isEmpty() and found.count() == want.count()
+    assert table_diff.view_changes(table.read("first"), first).isEmpty() and not table_diff.view_changes(first, found).isEmpty()
+
+
 def test_nightly_runs_keep_forecasts_and_fill_in_outcomes(spark, tmp_path, monkeypatch):
     folder = f"{data_root()}/sf0.001"
     lines, index = read_bar_snapshots(spark, folder), market.clean_index_bars(read_index_bars(spark, folder))
