@@ -3,8 +3,9 @@
 For each language, the distinct pieces of a labelled text sample form a suffix automaton.
 A text is cut into phrases, each the longest run of characters that occurs somewhere in
 the sample. Text in the sample's language has long matches and so few phrases; the
-language that needs the fewest phrases wins. Samples have the same size in all languages,
-which makes their phrase counts comparable.
+language that spells it most cheaply wins. A phrase is a choice among the places of the
+sample and the letters of the alphabet, so it costs more in a larger sample, where phrases
+are longer. That makes samples of any size comparable.
 
 A cut and a step of the automaton are one table lookup, so many pieces of text are parsed
 side by side, a character of each at a time.
@@ -67,28 +68,32 @@ class LanguageModel:
 
     ``tables[l][state * symbols + symbol]`` is the next state times two, plus 1 where a new
     phrase begins. Symbol 0 is any run of characters that aren't letters, 1 a letter that no
-    sample has.
+    sample has; it ends a phrase and belongs to none. ``costs[l]`` is the logarithm of the
+    number of choices for a phrase.
     """
 
     languages: list[str]
     alphabet: dict[str, int]
     tables: list[np.ndarray]
-    sample_chars: int
+    costs: np.ndarray
 
     @classmethod
     def fit(cls, samples: dict[str, str]) -> LanguageModel:
-        """Automata of one labelled text per language."""
-        samples = {k: _normal(v) for k, v in sorted(samples.items())}
-        size = min(map(len, samples.values()), default=0)
+        """Automata of one labelled text per language; languages without a letter are left out."""
+        samples = {k: text for k, v in sorted(samples.items()) if (text := _normal(v))}
         letters = sorted(set("".join(samples.values())) - {" "})
         alphabet = {c: k + 2 for k, c in enumerate(letters)}
         tables = []
         for text in samples.values():
-            steps = suffix_automaton([alphabet.get(c, 0) for c in text[:size]], len(letters) + 2)
+            steps = suffix_automaton([alphabet.get(c, 0) for c in text], len(letters) + 2)
             # Without a longer match, the next phrase begins with this character.
             begins = steps < 0
-            tables.append((np.where(begins, np.maximum(steps[0], 0), steps) * 2 + begins).ravel())
-        return cls(list(samples), alphabet, tables, size)
+            begins[0] = True
+            to = np.where(begins, np.maximum(steps[0], 0), steps)
+            begins[:, 1] = False
+            tables.append((to * 2 + begins).ravel())
+        sizes = np.array([len(text) for text in samples.values()])
+        return cls(list(samples), alphabet, tables, np.log(sizes + len(letters) + 1))
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Number of phrases of each text (normalised, not empty) in each language."""
@@ -109,7 +114,7 @@ class LanguageModel:
         out = np.zeros((len(texts), len(self.tables)), np.int64)
         for k, table in enumerate(self.tables):
             state = np.zeros(len(text), np.int32)
-            count = np.ones(len(text), np.int32)
+            count = np.zeros(len(text), np.int32)
             for i, n in enumerate(going[going > 0]):
                 to = table[state[:n] * symbols + flat[start[:n] + i]]
                 count[:n] += to & 1
@@ -118,17 +123,15 @@ class LanguageModel:
         return out
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language of each text and its share of the likelihood, by phrases as equal choices."""
+        """Language of each text and its share of the likelihood, by the costs of its phrases."""
         names = np.full(len(texts), "und", object)
         scores = np.zeros(len(texts))
         normal = [_normal(t or "") for t in texts]
         known = [i for i, t in enumerate(normal) if t.strip()] if self.languages else []
         for part in _bounded(known, [len(normal[i]) for i in known]):
-            counts = self.phrases([normal[i] for i in part])
-            best = counts.argmin(axis=1)
-            ahead = counts - counts.min(axis=1, keepdims=True)
-            names[part] = np.array(self.languages, object)[best]
-            scores[part] = 1 / np.power(float(max(self.sample_chars, 2)), -ahead.astype(float)).sum(axis=1)
+            costs = self.phrases([normal[i] for i in part]) * self.costs
+            names[part] = np.array(self.languages, object)[costs.argmin(axis=1)]
+            scores[part] = 1 / np.exp(costs.min(axis=1, keepdims=True) - costs).sum(axis=1)
         return names.tolist(), scores
 
 
