@@ -162,24 +162,33 @@ def _normal(text: str) -> str:
 def train(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_docs: int = 40, sample_chars: int = 40_000
 ) -> LanguageModel:
-    """A model of every language that ``lang_col`` names.
+    """A model of every language that ``lang_col`` names and that has a text with letters.
 
-    Each language is learned from ``sample_docs`` of its texts (fewer if it has no more),
-    picked by their hash among those of up to 20,000 characters, and from the first
-    ``sample_chars`` characters of these together. Null texts and languages are ignored.
+    Each language is learned from ``sample_docs`` of its distinct texts (all if it has no
+    more), picked by their hash, and from about ``sample_chars`` characters of these together.
+    Null texts and languages are ignored.
     """
     known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    known = known.where("text is not null and lang is not null and length(text) <= 20000")
-    sizes = known.groupBy("lang").agg((F.count("*") / (3 * sample_docs)).alias("share"))
+    known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).withColumn("place", F.xxhash64("text"))
+    sizes = known.groupBy("lang").agg((F.approx_count_distinct("place") / (3 * sample_docs)).alias("share"))
     # About three times as many as needed are ranked, however large the language is.
-    some = known.join(F.broadcast(sizes), "lang").withColumn("place", F.xxhash64("text"))
-    some = some.where(F.pmod("place", F.greatest(F.lit(1), F.floor("share"))) == 0)
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    rows = some.withColumn("rank", rank).where(F.col("rank") <= sample_docs).select("lang", "text").collect()
-    texts: dict[str, str] = {}
-    for row in rows:
-        texts[row["lang"]] = texts.get(row["lang"], "") + row["text"] + " "
-    return LanguageModel.fit({lang: text[:sample_chars] for lang, text in texts.items()})
+    some = known.join(F.broadcast(sizes), "lang").where(F.pmod("place", F.greatest(F.lit(1), F.floor("share"))) == 0)
+    letters = F.substring(F.regexp_replace("text", r"\P{L}+", " "), 1, sample_chars)
+    some = some.select("lang", "place", letters.alias("text")).dropDuplicates(["lang", "place"])
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    texts: dict[str, list[str]] = {}
+    for row in some.withColumn("rank", rank).where(F.col("rank") <= sample_docs).collect():
+        texts.setdefault(row["lang"], []).append(row["text"])
+    return LanguageModel.fit({lang: _joined(own, sample_chars) for lang, own in texts.items()})
+
+
+def _joined(texts: list[str], size: int) -> str:
+    """``texts`` together; only the longest are cut, all to one length, to keep about ``size`` characters."""
+    parts: list[str] = []
+    for text in sorted(texts, key=lambda t: (len(t), t)):
+        parts.append(text[: max(1, size // (len(texts) - len(parts)))])
+        size -= len(parts[-1])
+    return " ".join(parts)
 
 
 def with_language(
