@@ -80,73 +80,96 @@ class WordModel:
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
+@dataclass
+class Presence:
+    """Which of ``texts`` texts has which words: pairs of text and word number, each once."""
+
+    text: np.ndarray
+    word: np.ndarray
+    texts: int
+
+    def totals(self, weights: np.ndarray) -> np.ndarray:
+        """Sum of the weights of each text's words, and the last weight, which every text has."""
+        return np.bincount(self.text, weights[self.word], minlength=self.texts) + weights[-1]
+
+    def means(self, values: np.ndarray, words: int) -> np.ndarray:
+        """Sum of the values of each word's texts, and that of all texts, over the number of texts."""
+        sums = np.bincount(self.word, values[self.text], minlength=words)
+        return np.append(sums, values.sum()) / self.texts
+
+
 def fit_non_negative(
-    toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1000, rate: float = 0.05, decay: float = 3e-4
+    toxic: Presence,
+    unlabelled: Presence,
+    words: int,
+    prior: float,
+    steps: int = 1000,
+    rate: float = 0.05,
+    decay: float = 3e-4,
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept that minimise the non-negative risk with logistic loss.
+    """Weights of ``words`` words and intercept that minimise the non-negative risk with logistic loss.
 
-    ``toxic`` and ``unlabelled`` hold a row per text, 1 where it has a word. When the
-    estimated harmless risk is negative, a step goes the other way on that part alone.
+    When the estimated harmless risk is negative, a step goes the other way on that part alone.
     """
-    inputs = [np.column_stack([x, np.ones(len(x), np.float32)]).astype(np.float32) for x in (toxic, unlabelled)]
-    w = np.zeros(inputs[0].shape[1], np.float32)
+    w = np.zeros(words + 1)
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        of_toxic, of_unlabelled = (np.clip(x @ w, -30, 30) for x in inputs)
+        of_toxic, of_unlabelled = (np.clip(x.totals(w), -30, 30) for x in (toxic, unlabelled))
         p, q = 1 / (1 + np.exp(-of_toxic)), 1 / (1 + np.exp(-of_unlabelled))
         harmless = np.logaddexp(0, of_unlabelled).mean() - prior * np.logaddexp(0, of_toxic).mean()
-        of_harmless = inputs[1].T @ q / len(q) - prior * (inputs[0].T @ p) / len(p)
-        slope = -prior * (inputs[0].T @ (1 - p)) / len(p) + of_harmless if harmless >= 0 else -of_harmless
+        of_harmless = unlabelled.means(q, words) - prior * toxic.means(p, words)
+        slope = -prior * toxic.means(1 - p, words) + of_harmless if harmless >= 0 else -of_harmless
         slope[:-1] += decay * w[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return w[:-1], float(w[-1])
 
 
-def fit(
-    docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelled: int = 12_000, max_words: int = 256
-) -> WordModel:
+def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelled: int = 12_000) -> WordModel:
     """The model learned from ``docs`` and ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    About ``max_toxic`` confirmed toxic texts and ``max_unlabelled`` of all texts are used,
-    picked by the hash of their id. The other labels only give the class prior. At most
-    ``max_words`` words become inputs, those with the clearest excess in toxic texts.
-    Without a toxic label every text gets the score 0.001.
+    Copies of a text count as one, toxic if most of their labels say so. About ``max_toxic``
+    confirmed toxic texts and ``max_unlabelled`` of all texts are used, picked by their hash.
+    The other labels only give the class prior. Every word with a clear excess in toxic texts
+    becomes an input. Without a toxic label every text gets the score 0.001.
     """
-    known = labels.where("doc_id is not null and toxic is not null")
-    n, prior = known.agg(F.count("*"), F.avg("toxic")).first()
+    place = F.xxhash64("text").alias("place")
+    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    known = docs.select("doc_id", place).join(sized_broadcast(known), "doc_id").groupBy("place")
+    known = checkpointed(known.agg((F.avg("toxic") >= 0.5).alias("toxic")))
+    n, n_toxic = known.agg(F.count("*"), F.count_if("toxic")).first()
     nothing = WordModel(np.empty(0, np.int64), np.empty(0), float(np.log(0.001 / 0.999)))
-    if not n or not prior:
+    if not n_toxic:
         return nothing
-    spread = F.xxhash64("doc_id")
-    toxic = known.where("toxic = 1").where(F.pmod(spread, F.lit(max(1, round(n * prior / max_toxic)))) == 0)
-    every = max(1, round(docs.count() / max_unlabelled))
-    marked = docs.join(sized_broadcast(toxic.select("doc_id", "toxic")), "doc_id", "left")
-    marked = marked.select("text", F.col("toxic").isNotNull().alias("t"), (F.pmod(spread, F.lit(every)) == 0).alias("u"))
-    sample = marked.where("t or u").withColumn("samples", F.struct("t", "u"))
+    prior = n_toxic / n
+    toxic = known.where("toxic").where(F.pmod("place", F.lit(max(1, round(n_toxic / max_toxic)))) == 0)
+    every = max(1, round(docs.select(F.approx_count_distinct(place)).first()[0] / max_unlabelled))
+    marked = docs.select("text", place).join(sized_broadcast(toxic), "place", "left")
+    marked = marked.withColumns({"t": F.col("toxic").isNotNull(), "u": F.pmod("place", F.lit(every)) == 0})
+    sample = marked.where("t or u").dropDuplicates(["place"]).withColumn("samples", F.struct("place", "t", "u"))
     sets = checkpointed(word_sets(sample, "samples"))
     n_toxic, n_all = sets.agg(F.count_if("samples.t"), F.count_if("samples.u")).first()
     if not n_toxic or not n_all:
         return nothing
 
-    found = sets.select("samples", F.explode("words").alias("word")).groupBy("word")
-    found = found.agg(F.count_if("samples.t").alias("a"), F.count_if("samples.u").alias("b")).where("a >= 5")
+    pairs = sets.select("samples.*", F.explode("words").alias("word"))
+    found = pairs.groupBy("word").agg(F.count_if("t").alias("a"), F.count_if("u").alias("b")).where("a >= 5")
     usual = (F.col("b") + 1) / (n_all + 2)
     excess = (F.col("a") / n_toxic - usual) / F.sqrt(usual * (1 - usual) / n_toxic)
     # Only words that mostly stand in toxic texts, as far as prior and unlabelled texts tell.
     clear = (excess > 5) & (prior * F.col("a") / n_toxic > 0.5 * usual)
-    top = found.withColumn("excess", excess).where(clear).orderBy(F.desc("excess"), "word").limit(max_words)
-    words = np.sort(np.array([r["word"] for r in top.select("word").collect()], np.int64))
-    if not len(words):
+    rows = pairs.join(F.broadcast(found.where(clear).select("word")), "word").toArrow()
+    if not rows.num_rows:
         return nothing
-    inputs = F.array_intersect("words", F.array(*[F.lit(int(x)) for x in words]))
-    rows = sets.select("samples", inputs.alias("words")).collect()
-    present = np.zeros((len(rows), len(words)), np.float32)
-    for i, row in enumerate(rows):
-        present[i, np.searchsorted(words, np.array(row["words"], np.int64))] = 1
-    is_toxic, is_any = (np.array([r["samples"][k] for r in rows], bool) for k in ("t", "u"))
-    return WordModel(words, *fit_non_negative(present[is_toxic], present[is_any], min(prior, 0.999)))
+    words, word = np.unique(rows["word"].to_numpy(), return_inverse=True)
+
+    def presence(sample: str, texts: int) -> Presence:
+        own = rows[sample].to_numpy()
+        return Presence(np.unique(rows["place"].to_numpy()[own], return_inverse=True)[1], word[own], texts)
+
+    inputs = presence("t", n_toxic), presence("u", n_all)
+    return WordModel(words, *fit_non_negative(*inputs, len(words), min(prior, 0.999)))
 
 
 def with_toxicity(docs: DataFrame, model: WordModel, keep: str = "doc_id", text_col: str = "text") -> DataFrame:
