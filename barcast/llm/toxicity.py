@@ -131,8 +131,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelle
 
     Copies of a text count as one, toxic if most of their labels say so. About ``max_toxic``
     confirmed toxic texts and ``max_unlabelled`` of all texts are used, picked by their hash.
-    The other labels only give the class prior. Every word with a clear excess in toxic texts
-    becomes an input. Without a toxic label every text gets the score 0.001.
+    The other labels only give the class prior. Every word of two or more toxic texts with a
+    clear excess there becomes an input. Without a toxic label every text gets the score 0.001.
     """
     place = F.xxhash64("text").alias("place")
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
@@ -154,7 +154,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelle
         return nothing
 
     pairs = sets.select("samples.*", F.explode("words").alias("word"))
-    found = pairs.groupBy("word").agg(F.count_if("t").alias("a"), F.count_if("u").alias("b")).where("a >= 5")
+    found = pairs.groupBy("word").agg(F.count_if("t").alias("a"), F.count_if("u").alias("b")).where("a >= 2")
     usual = (F.col("b") + 1) / (n_all + 2)
     excess = (F.col("a") / n_toxic - usual) / F.sqrt(usual * (1 - usual) / n_toxic)
     # Only words that mostly stand in toxic texts, as far as prior and unlabelled texts tell.
@@ -169,7 +169,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_toxic: int = 4000, max_unlabelle
         return Presence(np.unique(rows["place"].to_numpy()[own], return_inverse=True)[1], word[own], texts)
 
     inputs = presence("t", n_toxic), presence("u", n_all)
-    return WordModel(words, *fit_non_negative(*inputs, len(words), min(prior, 0.999)))
+    # The fewer toxic texts, the less a word's weight can be trusted.
+    decay = max(3e-4, 0.05 / n_toxic)
+    return WordModel(words, *fit_non_negative(*inputs, len(words), min(prior, 0.999), decay=decay))
 
 
 def with_toxicity(docs: DataFrame, model: WordModel, keep: str = "doc_id", text_col: str = "text") -> DataFrame:
