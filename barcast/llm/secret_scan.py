@@ -104,14 +104,16 @@ def train_model(docs: DataFrame, text_col: str = "text", max_texts: int = 2000,
     """The two models, trained from labelled strings of about ``max_texts`` texts of ``docs``.
 
     Secrets are the strings that the patterns find there and as many seeded random strings
-    as there are texts; other words of 8 and more characters are ordinary. Texts are picked
-    by their hash, the same ones in every run; texts above 20,000 characters are not used to
+    as there are texts; other words of 8 and more characters are ordinary. Distinct texts are
+    picked by their hash, the same ones in every run; texts above 20,000 characters are not used to
     train. Without any text the ordinary model is flat, and few tokens are secrets.
     """
     texts = docs.select(F.col(text_col).alias("text")).where("text is not null and length(text) <= 20000")
-    share = max(1, texts.count() // max_texts)
+    texts = texts.withColumn("place", F.xxhash64("text"))
+    share = max(1, texts.select(F.approx_count_distinct("place")).first()[0] // max_texts)
+    picked = texts.where(F.pmod("place", F.lit(share)) == 0).dropDuplicates(["place"])
     secrets, ordinary = random_strings(max_texts), []
-    for (text,) in texts.where(F.pmod(F.xxhash64("text"), F.lit(share)) == 0).limit(2 * max_texts).collect():
+    for (text,) in picked.orderBy("place").limit(2 * max_texts).select("text").collect():
         spans = pattern_spans(text)
         secrets += [text[a:b] for a, _, b in spans]
         ordinary += re.findall(r"[A-Za-z0-9_-]{8,}", redact(text, spans, " "))
