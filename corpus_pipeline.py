@@ -4,7 +4,7 @@ Quality rules drop poor texts, one document of each group of near duplicates sta
 documents that contain benchmark passages go, secrets are masked, and the rest is drawn
 to target weights. Each stage takes ``(spark, docs, data_dir)`` and returns the documents
 that go on, with the columns of ``docs``; the last adds the epoch of each draw. Rows that
-are equal in id and text are one document: they stay or go together.
+are equal in id and text are one document, of which the second stage keeps one row.
 """
 
 from __future__ import annotations
@@ -26,6 +26,14 @@ def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(keys, _key() == keys["key"], "left_anti")
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each key; only rows whose key is repeated are moved."""
+    keys = docs.groupBy(_key().alias("key")).count().where("count > 1").select("key")
+    repeated = docs.join(keys, _key() == keys["key"], "left_semi")
+    single = repeated.withColumn("_key", _key()).dropDuplicates(["_key"]).drop("_key")
+    return _without(docs, keys).unionByName(single)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -34,9 +42,9 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """The document with the smallest id of each group of near duplicates, in one row."""
     groups = simhash.near_duplicates(docs.select(_key().alias("key"), "text"), shingle=4, max_bits=4, id_col="key")
-    return _without(docs, groups.where("id != component_id").select(F.col("id").alias("key")))
+    return _without(_once(docs), groups.where("id != component_id").select(F.col("id").alias("key")))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

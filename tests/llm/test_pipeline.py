@@ -21,3 +21,11 @@ def test_no_documents_give_none(spark, odd_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, odd_dir))
         assert docs.count() == 0
+
+
+def test_a_document_delivered_twice_stays_once(spark, odd_dir):
+    rows = [(1, "river stone light garden window"), (1, "river stone light garden window"), (None, None), (None, None)]
+    rows += [(2, "paper morning silver table cloud"), (1, "another text that took the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, odd_dir).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(set(rows), key=str)
