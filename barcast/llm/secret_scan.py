@@ -73,16 +73,22 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def secret_spans(text: str, model: MarkovRatio) -> list[tuple[int, int, int]]:
-    """Pattern spans, and tokens outside them that the model takes for random strings."""
+    """Pattern spans, and tokens or parts of tokens outside them that the model takes for random strings."""
     known = pattern_spans(text)
-    added = [
-        (m.start(), 3, m.end())
-        for m in TOKEN.finditer(text)
-        if model.score(m[0]) > model.threshold and all(m.end() <= a or b <= m.start() for a, _, b in known)
-    ]
+    rest = _blanked(text, known) if known else text
+    added = [(m.start(), 3, m.end()) for m in TOKEN.finditer(rest) if model.score(m[0]) > model.threshold]
     return sorted(known + added)
 
 
+def _blanked(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with spaces in place of the spans; all other characters keep their places."""
+    out, at = [], 0
+    for start, _, end in spans:
+        out += [text[at:start], " " * (end - max(at, start))]
+        at = max(at, end)
+    return "".join([*out, text[at:]])
+
+
 def redact(text: str, spans: list[tuple[int, int, int]], mask: str = "[SECRET]") -> str:
     """``text`` with every span replaced by ``mask``; overlapping spans are replaced once."""
     out, at = [], 0
