@@ -22,6 +22,7 @@ from barcast.llm import (
     simhash,
     token_counts,
     toxicity,
+    turn_repair,
 )
 
 MIX_WEIGHTS = {"domain": {"long": 2.0, "short": 1.0}, "lang": {"en": 3.0}}
@@ -151,3 +152,26 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(F.col("loss").cast("binary"), 256).alias("loss_sha256"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and repaired text of each row of ``conversations`` (``conv_id``).
+
+    A conversation without ``turns`` has no faults and an empty repair. ``repaired_sha256`` is over
+    ``role:text`` of the repaired turns, joined by line feeds.
+    """
+    plans, repaired = turn_repair.repair(turns)
+    line = F.struct("place", F.concat_ws(":", "role", "text").alias("line"))
+    texts = repaired.groupBy("conv_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    whole = F.array_join(F.transform("lines", lambda x: x["line"]), "\n")
+    digests = texts.select(F.struct("conv_id").alias("key"), F.sha2(whole.cast("binary"), 256).alias("sha"))
+    plans = plans.withColumn("key", F.struct("conv_id")).drop("conv_id", "edits")
+    found = conversations.select("conv_id", F.struct("conv_id").alias("key"))
+    found = found.join(plans, "key", "left").join(digests, "key", "left")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return found.select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256"),
+    )
