@@ -20,10 +20,12 @@ from barcast.llm import (
     rule_ensemble,
     secret_scan,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
     turn_repair,
 )
+from barcast.llm.staging import checkpointed, stored
 
 MIX_WEIGHTS = {"domain": {"long": 2.0, "short": 1.0}, "lang": {"en": 3.0}}
 MIX_SHARE = 0.5
@@ -135,6 +137,23 @@ def token_totals(spark: SparkSession, data_dir: str, model_file: str | None = No
     return token_counts.with_token_counts(docs, token_counts.UnigramVocabulary.load(path)).drop("text")
 
 
+def aligned_tokenizers(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual each match is.
+
+    ``folder``, or else ``TOKENIZER_DIR``, holds the vocabulary files.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    files = token_alignment.TokenizerFiles.read(*[os.path.join(folder, n) for n in names])
+    found = token_alignment.aligned_tokens(_table(spark, data_dir, "documents"), files)
+    digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = stored(found.withColumn("groups_sha256", digest).drop("groups"))
+    counted = token_alignment.with_link_counts(found, checkpointed(token_alignment.link_counts(found)))
+    return counted.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """What is read back from each formatted conversation, to compare with its source.
 
