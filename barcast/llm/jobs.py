@@ -15,6 +15,7 @@ from barcast.llm import (
     chat_format,
     language_id,
     mixing,
+    personal_data,
     phrase_index,
     quality_rules,
     rule_ensemble,
@@ -96,6 +97,23 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of personal data in each document, by patterns and by a field trained on made-up examples."""
+    model = personal_data.train(personal_data.made_up_examples())
+    found = personal_data.with_personal_spans(_table(spark, data_dir, "documents"), model)
+    by_pattern = F.filter("personal", lambda s: s["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(personal_data.span_list(by_pattern).cast("binary"), 256).alias("base_sha256"),
+        personal_data.span_list(F.col("personal")).alias("spans"),
+    )
+
+
 def _remainder(column: str, parts: int) -> Column:
     """Fold of an id: CRC-32 of its text, modulo ``parts``."""
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(parts))
