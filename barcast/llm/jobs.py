@@ -161,7 +161,7 @@ def aligned_tokenizers(spark: SparkSession, data_dir: str, folder: str | None =
     ``folder``, or else ``TOKENIZER_DIR``, holds the vocabulary files.
     """
     folder = folder or os.environ["TOKENIZER_DIR"]
-    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    names = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
     files = token_alignment.TokenizerFiles.read(*[os.path.join(folder, n) for n in names])
     found = token_alignment.aligned_tokens(_table(spark, data_dir, "documents"), files)
     digest = F.when(F.col("n_groups") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))

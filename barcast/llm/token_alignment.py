@@ -4,7 +4,8 @@ Where a token of both tokenizers ends, the text can be cut, and the tokens betwe
 neighbouring cuts form a group. Cuts are found by divide and conquer: of a stretch of text,
 the common end nearest to its middle is located by bisection, and both halves are searched
 in turn; a stretch without a common end inside is a group. All stretches of a level are
-worked on together, for many texts at once.
+worked on together. Borders of words are common ends that are known beforehand, so a text is
+first cut there and every different part is aligned once.
 
 Tokens of both sides that overlap are linked. Over the whole corpus, the number of links of
 two token ids tells how well one stands for the other, for example to carry embeddings over
@@ -13,26 +14,28 @@ to a new vocabulary.
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
 
 from barcast.functions.joins import sized_broadcast
 from barcast.llm.text_arrays import text_slices
 
-# No token of either kind goes beyond a single space between words, so a text can be cut there
-# and every different part is tokenized once.
+# No token of either kind goes beyond a single space between words.
 PART_BORDER = re.compile(r"(?<=\S) (?=\S)")
+# Words of the byte-level tokenizer, within which its tokens are merged.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_KNOWN_PARTS = 300_000  # remembered at once by a task
 SLICE_BYTES = 1 << 18  # text aligned at once; its arrays then stay in memory that is used again
 
@@ -81,49 +84,17 @@ def shared_cuts(a: np.ndarray, b: np.ndarray, last: np.ndarray) -> np.ndarray:
 
 @dataclass
 class TokenizerFiles:
-    """Contents of a byte-level BPE file in JSON and of a SentencePiece model file."""
+    """Contents of a byte-level BPE rank file and of a SentencePiece model file."""
 
-    byte_level: str
+    ranks: bytes
     pieces: bytes
 
     @classmethod
-    def read(cls, byte_level_file: str, piece_file: str) -> TokenizerFiles:
-        with open(byte_level_file, encoding="utf-8") as a, open(piece_file, "rb") as b:
+    def read(cls, rank_file: str, piece_file: str) -> TokenizerFiles:
+        with open(rank_file, "rb") as a, open(piece_file, "rb") as b:
             return cls(a.read(), b.read())
 
 
-@dataclass
-class TokenTable:
-    """Token ids of numbered parts of text: ``ids[first[k]:first[k + 1]]`` for part k."""
-
-    spelled: list[bytes]
-    ids: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    first: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
-
-    def __post_init__(self) -> None:
-        self.sizes = np.array([len(s) for s in self.spelled])
-        self.names = np.array([str(i) for i in range(len(self.spelled))], object)
-
-    def add(self, tokens: list[list[int]]) -> None:
-        counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(tokens), np.int64, counts.sum())])
-
-    def of(self, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the tokens of all parts, and the number of tokens of each."""
-        counts = np.diff(self.first)[parts]
-        return self.ids[_ranges(self.first[parts], counts)], counts
-
-
-def _byte_level_bytes(tokenizer: Tokenizer) -> list[bytes]:
-    """Bytes of each token. Such files write printable Latin-1 characters as they are, other bytes from U+0100 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte = {chr(b): b for b in plain}
-    byte |= {chr(0x100 + k): b for k, b in enumerate(b for b in range(0x100) if b not in plain)}
-    names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    return [bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode() for name in names]
-
-
 def _piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     return [
@@ -132,20 +103,35 @@ def _piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     ]
 
 
-class PartTokens:
-    """Tokens of every part of text met so far, by both tokenizers."""
+@dataclass
+class PartGroups:
+    """What is known of numbered parts of text; the links of part k are ``pairs[first[k]:first[k + 1]]``.
+
+    ``counts`` has a row per part with its tokens of both kinds, groups and links.
+    """
+
+    written: list[str] = field(default_factory=list)
+    exact: np.ndarray = field(default_factory=lambda: np.empty(0, bool))
+    counts: np.ndarray = field(default_factory=lambda: np.empty((0, 4), np.int64))
+    first: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
+    pairs: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+
+
+class PartAligner:
+    """Aligns every different part of text once and remembers it."""
 
     def __init__(self, files: TokenizerFiles):
-        self.byte_level = Tokenizer.from_str(files.byte_level)
-        self.byte_level.encode_special_tokens = True
+        ranks = {base64.b64decode(t): int(i) for t, i in map(bytes.split, files.ranks.splitlines())}
+        self.byte_level = tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
-        self.spelled = _byte_level_bytes(self.byte_level), _piece_bytes(self.pieces)
+        self.spelled = sorted(ranks, key=ranks.__getitem__), _piece_bytes(self.pieces)
+        self.sizes = [np.array([len(t) for t in s]) for s in self.spelled]
+        self.names = np.array([str(i) for i in range(max(map(len, self.spelled)))], object)
         self.forget()
 
     def forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.a, self.b = map(TokenTable, self.spelled)
-        self.exact = np.empty(0, bool)  # whether the tokens of both spell the part
+        self.known = PartGroups()
 
     def numbers(self, texts: list[str]) -> list[np.ndarray]:
         """Numbers of the parts of each text."""
@@ -155,64 +141,83 @@ class PartTokens:
         new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.number]
         if new:
             self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-            tokens_a = [e.ids for e in self.byte_level.encode_batch_fast([f" {p}" for p in new], add_special_tokens=False)]
-            tokens_b = self.pieces.encode(new, num_threads=1)
-            self.a.add(tokens_a)
-            self.b.add(tokens_b)
-            exact = [
-                all(b"".join([spelled[i] for i in ids]) == f" {p}".encode() for spelled, ids in zip(self.spelled, both, strict=True))
-                for p, *both in zip(new, tokens_a, tokens_b, strict=True)
-            ]
-            self.exact = np.append(self.exact, exact)
+            self._add(new)
         return [np.fromiter(map(self.number.__getitem__, p), np.int64, len(p)) for p in parts]
 
+    def _add(self, parts: list[str]) -> None:
+        tokens = [self.byte_level.encode_ordinary(f" {p}") for p in parts], self.pieces.encode(parts, num_threads=1)
+        exact = np.array(
+            [
+                all(b"".join([s[i] for i in ids]) == f" {p}".encode() for s, ids in zip(self.spelled, both, strict=True))
+                for p, *both in zip(parts, *tokens, strict=True)
+            ]
+        )
+        written, counts, pairs = [""] * len(parts), np.zeros((len(parts), 4), np.int64), np.empty(0, np.int64)
+        if exact.any():
+            both = [[ids for ids, e in zip(side, exact, strict=True) if e] for side in tokens]
+            groups, counts[exact], pairs = self._groups(*both)
+            for k, text in zip(np.flatnonzero(exact), groups, strict=True):
+                written[k] = text
+        old = self.known
+        self.known = PartGroups(
+            old.written + written,
+            np.append(old.exact, exact),
+            np.concatenate([old.counts, counts]),
+            np.append(old.first, old.first[-1] + np.cumsum(counts[:, 3])),
+            np.append(old.pairs, pairs),
+        )
 
-def _align(texts: list[str | None], known: PartTokens) -> dict[str, pa.Array]:
-    """The columns of :func:`aligned_tokens` but for the ids of rows."""
-    numbers = known.numbers([t or "" for t in texts])
-    usable = np.array([bool(t) and bool(known.exact[n].all()) for t, n in zip(texts, numbers, strict=True)], bool)
-    counts = {name: np.zeros(len(texts), np.int64) for name in ("n_a", "n_b", "n_groups", "n_links")}
-    groups, links = np.full(len(texts), "", object), np.zeros(len(texts) + 1, np.int64)
-    a_id = b_id = times = np.empty(0, np.int64)
-    if usable.any():
-        used = [n for n, u in zip(numbers, usable, strict=True) if u]
-        parts, sizes = np.concatenate(used), np.array([len(n) for n in used])
-        begin = np.cumsum(sizes) - sizes
-        (a, per_part_a), (b, per_part_b) = known.a.of(parts), known.b.of(parts)
-        n_a, n_b = (np.add.reduceat(n, begin) for n in (per_part_a, per_part_b))
-        ends_a, ends_b = np.cumsum(known.a.sizes[a]), np.cumsum(known.b.sizes[b])
+    def _groups(self, tokens_a: list[list[int]], tokens_b: list[list[int]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Groups as text, the row of counts and the links of parts that both tokenizers spell."""
+        n_a, n_b = (np.fromiter(map(len, t), np.int64, len(t)) for t in (tokens_a, tokens_b))
+        a, b = (np.fromiter(chain.from_iterable(t), np.int64) for t in (tokens_a, tokens_b))
+        ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         last = np.cumsum(n_a) - 1
         cut_a = shared_cuts(ends_a, ends_b, last)
         cut_b = np.searchsorted(ends_b, ends_a[cut_a])
-        # Written form: tokens of a group in order, those of the second tokenizer after a bar.
+        # Each token of a group in order, those of the second tokenizer behind those of the first.
         group_a, group_b = np.searchsorted(cut_a, np.arange(len(a))), np.searchsorted(cut_b, np.arange(len(b)))
-        written = np.empty(2 * (len(a) + len(b)), object)
         place_a = np.arange(len(a)) + np.append(0, cut_b + 1)[group_a]
         place_b = np.arange(len(b)) + (cut_a + 1)[group_b]
-        for place, ids, cut, names, stop in ((place_a, a, cut_a, known.a.names, "|"), (place_b, b, cut_b, known.b.names, ";")):
-            written[2 * place] = names[ids]
-            written[2 * place + 1] = ","
+        written = np.full(2 * (len(a) + len(b)), ",", object)
+        for place, ids, cut, stop in ((place_a, a, cut_a, "|"), (place_b, b, cut_b, ";")):
+            written[2 * place] = self.names[ids]
             written[2 * place[cut] + 1] = stop
-        edges = [0, *(2 * np.cumsum(n_a + n_b)).tolist()]
-        groups[usable] = ["".join(written[i : j - 1].tolist()) for i, j in zip(edges, edges[1:], strict=False)]
+        pieces, edges = written.tolist(), [0, *(2 * np.cumsum(n_a + n_b)).tolist()]
+        groups = ["".join(pieces[i : j - 1]) for i, j in pairwise(edges)]
         # Tokens overlap on every stretch between neighbouring ends of either side.
         ends = np.sort(np.concatenate([ends_a, np.delete(ends_b, cut_b)]), kind="stable")
         at_a = np.searchsorted(ends_a, ends)
-        text = np.searchsorted(last, at_a)
-        size_a, size_b = len(known.a.sizes), len(known.b.sizes)
-        pair = a[at_a] * size_b + b[np.searchsorted(ends_b, ends)]
-        pair, times = np.unique(text * (size_a * size_b) + pair, return_counts=True)
-        text_of_pair, pair = np.divmod(pair, size_a * size_b)
-        a_id, b_id = np.divmod(pair, size_b)
-        counts["n_a"][usable], counts["n_b"][usable] = n_a, n_b
-        counts["n_groups"][usable] = np.diff(np.searchsorted(cut_a, last, side="right"), prepend=0)
-        counts["n_links"][usable] = np.bincount(text, minlength=len(last))
-        links[1:][usable] = np.bincount(text_of_pair, minlength=len(last))
-    of = pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in (a_id, b_id, times)], ["a", "b", "times"])
-    columns = {name: pa.array(values) for name, values in counts.items()}
-    columns["groups"] = pa.array(groups, pa.string())
-    columns["links"] = pa.ListArray.from_arrays(pa.array(np.cumsum(links), pa.int32()), of)
-    return columns
+        pairs = a[at_a] * len(self.sizes[1]) + b[np.searchsorted(ends_b, ends)]
+        n_groups = np.diff(np.searchsorted(cut_a, last, side="right"), prepend=0)
+        n_links = np.bincount(np.searchsorted(last, at_a), minlength=len(last))
+        return groups, np.column_stack([n_a, n_b, n_groups, n_links]), pairs
+
+    def columns(self, texts: list[str | None]) -> dict[str, pa.Array]:
+        """The columns of :func:`aligned_tokens` but for the ids of rows."""
+        numbers = self.numbers([t or "" for t in texts])
+        known = self.known
+        usable = np.array([bool(t) and bool(known.exact[n].all()) for t, n in zip(texts, numbers, strict=True)], bool)
+        used = [n if u else n[:0] for n, u in zip(numbers, usable, strict=True)]
+        groups = [";".join([known.written[k] for k in n.tolist()]) for n in used]
+        parts, text = np.concatenate(used), np.repeat(np.arange(len(texts)), [len(n) for n in used])
+        counts = np.column_stack([np.bincount(text, c, len(texts)).astype(np.int64) for c in known.counts[parts].T])
+        n_links = known.counts[parts, 3]
+        pairs = known.pairs[_ranges(known.first[parts], n_links)]
+        size_a, size_b = map(len, self.sizes)
+        pairs = np.sort(np.repeat(text, n_links) * (size_a * size_b) + pairs)
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        times = np.diff(first, append=len(pairs))
+        text_of_pair, pair = np.divmod(pairs[first], size_a * size_b)
+        links = [pa.array(x, pa.int32()) for x in (*np.divmod(pair, size_b), times)]
+        offsets = np.append(0, np.cumsum(np.bincount(text_of_pair, minlength=len(texts))))
+        names = ("n_a", "n_b", "n_groups", "n_links")
+        return {name: pa.array(column) for name, column in zip(names, counts.T, strict=True)} | {
+            "groups": pa.array(groups, pa.string()),
+            "links": pa.ListArray.from_arrays(
+                pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(links, ["a", "b", "times"])
+            ),
+        }
 
 
 def aligned_tokens(docs: DataFrame, files: TokenizerFiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -224,11 +229,11 @@ def aligned_tokens(docs: DataFrame, files: TokenizerFiles, id_col: str = "doc_id
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, row = PartTokens(files), TaskContext.get().partitionId() << 40
+        aligner, row = PartAligner(files), TaskContext.get().partitionId() << 40
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
                 numbers = pa.array(np.arange(row, row + part.num_rows))
-                found = _align(part.column("text").to_pylist(), known)
+                found = aligner.columns(part.column("text").to_pylist())
                 yield pa.RecordBatch.from_pydict({"row": numbers, "id": part.column("id")} | found)
                 row += part.num_rows
 

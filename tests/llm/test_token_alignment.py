@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from barcast.llm import jobs, token_alignment
 
@@ -17,13 +18,21 @@ TEXTS += ["ab" * 2000, "word " * 500, "twice the same", "twice the same"]
 
 @pytest.fixture(scope="module")
 def files():
-    names = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    names = ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")
     return token_alignment.TokenizerFiles.read(*[os.path.join(os.environ["TOKENIZER_DIR"], n) for n in names])
 
 
-def plain_alignment(text, known):
+@pytest.fixture(scope="module")
+def byte_level():
+    """The same vocabulary in another library."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def plain_alignment(text, known, byte_level):
     """Tokens of the whole text, cut at each common end."""
-    ids = known.byte_level.encode(f" {text}", add_special_tokens=False).ids, known.pieces.encode(text or "")
+    ids = byte_level.encode(f" {text}", add_special_tokens=False).ids, known.pieces.encode(text or "")
     spelled = [[table[i] for i in side] for table, side in zip(known.spelled, ids, strict=True)]
     if not text or any(b"".join(s) != f" {text}".encode() for s in spelled):
         return "", Counter()
@@ -40,11 +49,11 @@ def plain_alignment(text, known):
     return ";".join(groups), +links
 
 
-def test_alignment_equals_a_plain_walk(spark, files, odd_dir):
+def test_alignment_equals_a_plain_walk(spark, files, byte_level, odd_dir):
     texts = TEXTS + [r[0] for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("text").limit(60).collect()]
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id long, text string, links string")
-    known = token_alignment.PartTokens(files)
-    want = [plain_alignment(t, known) for t in texts]
+    known = token_alignment.PartAligner(files)
+    want = [plain_alignment(t, known, byte_level) for t in texts]
     rows = token_alignment.aligned_tokens(docs, files).orderBy("id").collect()
     for row, (groups, links) in zip(rows, want, strict=True):
         assert row["groups"] == groups
