@@ -146,12 +146,12 @@ class PartAligner:
 
     def _add(self, parts: list[str]) -> None:
         tokens = [self.byte_level.encode_ordinary(f" {p}") for p in parts], self.pieces.encode(parts, num_threads=1)
-        exact = np.array(
-            [
-                all(b"".join([s[i] for i in ids]) == f" {p}".encode() for s, ids in zip(self.spelled, both, strict=True))
-                for p, *both in zip(parts, *tokens, strict=True)
-            ]
-        )
+        whole = [f" {p}".encode() for p in parts]
+        exact = np.ones(len(parts), bool)
+        for spelled, side in zip(self.spelled, tokens, strict=True):
+            found = [b"".join([spelled[i] for i in ids]) for ids in side]
+            if found != whole:
+                exact &= [f == w for f, w in zip(found, whole, strict=True)]
         written, counts, pairs = [""] * len(parts), np.zeros((len(parts), 4), np.int64), np.empty(0, np.int64)
         if exact.any():
             both = [[ids for ids, e in zip(side, exact, strict=True) if e] for side in tokens]
