@@ -37,6 +37,7 @@ PART_BORDER = re.compile(r"(?<=\S) (?=\S)")
 # Words of the byte-level tokenizer, within which its tokens are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_KNOWN_PARTS = 300_000  # remembered at once by a task
+MAX_BROADCAST_PAIRS = 1_000_000  # about 40 MB; more are joined by a shuffle
 SLICE_BYTES = 1 << 18  # text aligned at once; its arrays then stay in memory that is used again
 
 
@@ -132,11 +133,24 @@ class PartAligner:
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.known = PartGroups()
+        self.used = np.empty(0, np.int64)  # how often each part was met in a text with tokens
+
+    def totals(self) -> dict[str, pa.Array]:
+        """Number and links of everything aligned since the last :meth:`forget`, as one row of columns."""
+        times = np.repeat(self.used, self.known.counts[:, 3])
+        order = np.argsort(self.known.pairs, kind="stable")
+        pairs, times = self.known.pairs[order], times[order]
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        times = np.add.reduceat(times, first) if len(first) else times
+        return {"links": self._links(pairs[first], times, np.array([0, len(first)]))}
+
+    def _links(self, pairs: np.ndarray, times: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        ids = [pa.array(x, pa.int32()) for x in np.divmod(pairs, len(self.sizes[1]))]
+        links = pa.StructArray.from_arrays([*ids, pa.array(times, pa.int64())], ["a", "b", "times"])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), links)
 
     def numbers(self, texts: list[str]) -> list[np.ndarray]:
         """Numbers of the parts of each text."""
-        if len(self.number) > MAX_KNOWN_PARTS:
-            self.forget()
         parts = [PART_BORDER.split(t) for t in texts]
         new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self.number]
         if new:
@@ -202,6 +216,7 @@ class PartAligner:
         groups = [";".join([known.written[k] for k in n.tolist()]) for n in used]
         parts, text = np.concatenate(used), np.repeat(np.arange(len(texts)), [len(n) for n in used])
         counts = np.column_stack([np.bincount(text, c, len(texts)).astype(np.int64) for c in known.counts[parts].T])
+        self.used = np.bincount(parts, minlength=len(self.number)) + np.pad(self.used, (0, len(self.number) - len(self.used)))
         n_links = known.counts[parts, 3]
         pairs = known.pairs[_ranges(known.first[parts], n_links)]
         size_a, size_b = map(len, self.sizes)
@@ -209,14 +224,11 @@ class PartAligner:
         first = np.flatnonzero(np.diff(pairs, prepend=-1))
         times = np.diff(first, append=len(pairs))
         text_of_pair, pair = np.divmod(pairs[first], size_a * size_b)
-        links = [pa.array(x, pa.int32()) for x in (*np.divmod(pair, size_b), times)]
         offsets = np.append(0, np.cumsum(np.bincount(text_of_pair, minlength=len(texts))))
         names = ("n_a", "n_b", "n_groups", "n_links")
         return {name: pa.array(column) for name, column in zip(names, counts.T, strict=True)} | {
             "groups": pa.array(groups, pa.string()),
-            "links": pa.ListArray.from_arrays(
-                pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(links, ["a", "b", "times"])
-            ),
+            "links": self._links(pair, times, offsets),
         }
 
 
@@ -226,44 +238,60 @@ def aligned_tokens(docs: DataFrame, files: TokenizerFiles, id_col: str = "doc_id
     One row per row of ``docs``: ``row``, a number of its own; ``id``; ``n_a`` and ``n_b`` tokens in
     ``n_groups``; ``groups``, as ``a1,a2|b1;a3|b2,b3``; ``n_links``; ``links``, the different pairs of ids and how
     often each occurs. A null or empty text, and one that the tokens don't spell exactly, has no tokens.
+
+    Besides, each task adds rows without a ``row`` that hold the links of many texts together,
+    so that counting over the corpus doesn't read those of every text.
     """
 
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = (
+        f"row bigint, id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
+        "links array<struct<a:int,b:int,times:bigint>>"
+    )
+    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    names = [c.split()[0] for c in schema.split(", ")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, row = PartAligner(files), TaskContext.get().partitionId() << 40
+        no_text = None
         for batch in batches:
             for part in text_slices(batch, "text", SLICE_BYTES):
                 numbers = pa.array(np.arange(row, row + part.num_rows))
-                found = aligner.columns(part.column("text").to_pylist())
-                yield pa.RecordBatch.from_pydict({"row": numbers, "id": part.column("id")} | found)
+                found = {"row": numbers, "id": part.column("id")} | aligner.columns(part.column("text").to_pylist())
+                rows = pa.RecordBatch.from_arrays([found[c] for c in names], names)
+                yield rows
                 row += part.num_rows
+                no_text = {c: pa.nulls(1, rows.schema.field(c).type) for c in names}
+                if len(aligner.number) > MAX_KNOWN_PARTS:
+                    yield pa.RecordBatch.from_pydict(no_text | aligner.totals())
+                    aligner.forget()
+        if no_text:
+            yield pa.RecordBatch.from_pydict(no_text | aligner.totals())
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        run,
-        f"row bigint, id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
-        "links array<struct<a:int,b:int,times:int>>",
-    )
+    return picked.mapInArrow(run, schema)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """Links of each pair of ids in all texts: ``a``, ``b``, ``count``, and whether no other ``a`` has more with ``b``."""
-    pairs = aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b")
+    pairs = aligned.where("row is null").select(F.explode("links").alias("link")).groupBy("link.a", "link.b")
     counts = pairs.agg(F.sum("link.times").alias("count"))
     return counts.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
 
 
 def with_link_counts(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """``aligned`` with ``n_best``, its links that are best, and ``count_sum``, the corpus-wide count of all its links.
+    """The texts of ``aligned`` with ``n_best``, their links that are best, and ``count_sum``, the
+    corpus-wide count of all their links.
 
     ``aligned`` has to be stored: its rows are read twice and joined by their numbers.
     """
-    found = aligned.select("row", F.explode("links").alias("link")).select("row", "link.*")
+    texts = aligned.where("row is not null")
+    found = texts.select("row", F.explode("links").alias("link")).select("row", "link.*")
     sums = (
-        found.join(sized_broadcast(counts), ["a", "b"])
+        found.join(sized_broadcast(counts, MAX_BROADCAST_PAIRS), ["a", "b"])
         .groupBy("row")
         .agg(
             F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
             F.sum(F.col("times") * F.col("count")).alias("count_sum"),
         )
     )
-    return aligned.join(sums, "row", "left").na.fill(0, ["n_best", "count_sum"])
+    return texts.join(sums, "row", "left").na.fill(0, ["n_best", "count_sum"])

@@ -54,7 +54,7 @@ def test_alignment_equals_a_plain_walk(spark, files, byte_level, odd_dir):
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(texts)], "doc_id long, text string, links string")
     known = token_alignment.PartAligner(files)
     want = [plain_alignment(t, known, byte_level) for t in texts]
-    rows = token_alignment.aligned_tokens(docs, files).orderBy("id").collect()
+    rows = token_alignment.aligned_tokens(docs, files).where("row is not null").orderBy("id").collect()
     for row, (groups, links) in zip(rows, want, strict=True):
         assert row["groups"] == groups
         assert {(x["a"], x["b"]): x["times"] for x in row["links"]} == links
@@ -70,6 +70,18 @@ def test_counts_over_the_corpus(spark, tmp_path):
     assert tuple(rows[2])[1:] == (0, 0, 0, 0, 0, 0, "")
 
 
+def test_totals_are_the_sum_of_all_texts(spark, files, odd_dir, monkeypatch):
+    monkeypatch.setattr(token_alignment, "MAX_KNOWN_PARTS", 300)
+    monkeypatch.setattr(token_alignment, "SLICE_BYTES", 20_000)
+    docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
+    rows = token_alignment.aligned_tokens(docs, files).select("row", "links").collect()
+    sums = Counter(), Counter()
+    for row, links in rows:
+        for a, b, times in links:
+            sums[row is None][a, b] += times
+    assert sums[0] == sums[1] and len([r for r in rows if r[0] is None]) > 2
+
+
 def test_cuts_far_from_the_middle():
     a, b = np.arange(1, 1001), np.array([3, 999, 1000])
     assert token_alignment.shared_cuts(a, b, np.array([999])).tolist() == [2, 998, 999]
