@@ -28,6 +28,7 @@ from pyspark.sql.window import Window
 from barcast.llm.staging import checkpointed
 from barcast.llm.text_arrays import ALPHANUMERIC, split_words, text_slices
 
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # letters and digits, in either case
 SEGMENT_BYTES = 4 << 20  # text in one segment; a longer document has its own
 BLOCK_CHARS = 2_000_000  # benchmark text searched for at once
 

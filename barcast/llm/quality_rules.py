@@ -210,6 +210,8 @@ def apply_rules(
         lambda x: x["rule"],
     )
     judged = stats.join(sized_broadcast(checkpointed(of_stratum)), "stratum", "left")
+    # Without words there are no ratios, and the base rules reject anyway.
+    failed = F.when(F.col("n_words") > 0, failed).otherwise(F.array().cast("array<string>"))
     judged = judged.withColumn("base_failed", base_failed()).withColumn("failed_rules", failed)
     kept = ~F.col("base_failed") & (F.size("failed_rules") == 0)
     return judged.withColumn("kept", kept).drop("stratum", "cutoffs")

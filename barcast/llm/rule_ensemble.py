@@ -135,14 +135,14 @@ def fit(
 ) -> RuleEnsemble:
     """The ensemble learned from ``labels`` (``doc_id``, ``good`` 0 or 1) of ``docs``.
 
-    About ``max_labels`` labelled documents are used, picked by the hash of their id. Null
-    labels are ignored. Without both classes the score is the share of good texts, or 0.5
+    About ``max_labels`` labelled documents are used, picked by the hash of their id, and each
+    counts, also one that repeats the text of another. Null labels are ignored. Without both classes the score is the share of good texts, or 0.5
     if there is no label.
     """
     known = labels.where("doc_id is not null and good is not null").select("doc_id", F.col("good").cast("double"))
     share = max(1, round(known.count() / max_labels))
     some = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(share)) == 0)
-    rows = docs.join(sized_broadcast(some), "doc_id")
+    rows = docs.select("doc_id", "text").join(sized_broadcast(some), "doc_id")
     rows = checkpointed(with_statistics(rows, ("good",)).repartition(8))
     n, good = rows.agg(F.count("*"), F.sum("good")).first()
     if not n or good in (0, n):

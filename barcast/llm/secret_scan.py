@@ -26,6 +26,15 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 MIN_ACCESS = 18
 HEX = re.compile(r"[0-9a-f]{16,}")  # longest runs, so the same as all runs of 16 and more
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+MAX_TRAINED = 200  # characters of a string that are used to train
+WORD = re.compile(rf"[A-Za-z0-9+/_=-]{{8,{MAX_TRAINED}}}")  # longer strings are cut into pieces
+
+# Words that are usual in names and paths.
+CODE_WORDS = """src main java com example org wiki history index user local share lib config test module
+package static assets image public http www html report document version data model service request
+response client server manager controller factory builder readme license download article category page
+product archive blog news search result window system network memory process thread string number value
+error message handler event listener default settings template style script python include source""".split()
 
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-."
 SYMBOL = np.full(128, len(ALPHABET), np.uint8)
@@ -106,24 +115,58 @@ def random_strings(n: int, seed: int = 0) -> list[str]:
     return ["".join(rng.choice(alphabets[i % 3], rng.integers(20, 64))) for i in range(n)]
 
 
-def train_model(docs: DataFrame, text_col: str = "text", max_texts: int = 2000, threshold: float = 0.5) -> MarkovRatio:
+def ordinary_strings(n: int, seed: int = 0) -> list[str]:
+    """Seeded names and paths of words that are usual in code and addresses, and ruled lines."""
+    rng = np.random.default_rng(seed)
+    found = []
+    for k in range(n):
+        if k % 10 == 0:
+            found.append(str(rng.choice(list("-=_+/"))) * int(rng.integers(16, 80)))
+            continue
+        words = [str(w) for w in rng.choice(CODE_WORDS, rng.integers(2, 7))]
+        if rng.random() < 0.3:
+            words.append(str(rng.integers(10_000)))
+        mark = str(rng.choice(["/", "/", "_", "_", "-", "=", "+", ""]))
+        name = mark.join([words[0], *(w if mark and rng.random() < 0.7 else w.capitalize() for w in words[1:])])
+        found.append(name.upper() if rng.random() < 0.25 else name)
+    return found
+
+
+def training_strings(text: str) -> tuple[list[str], list[str]]:
+    """Secrets that the patterns find in a text, without the name before them, and its other long strings."""
+    spans = pattern_spans(text)
+    values = [ASSIGN.fullmatch(text[a:b])[2] if k == 0 else text[a:b] for a, k, b in spans]
+    return values, WORD.findall(_blanked(text, spans))
+
+
+def train_model(docs: DataFrame, text_col: str = "text", max_texts: int = 2000, max_strings: int = 20_000) -> MarkovRatio:
     """The two models, trained from labelled strings of about ``max_texts`` texts of ``docs``.
 
-    Secrets are the strings that the patterns find there and as many seeded random strings
-    as there are texts; other words of 8 and more characters are ordinary. Distinct texts are
-    picked by their hash, the same ones in every run; texts above 20,000 characters are not used to
-    train. Without any text the ordinary model is flat, and few tokens are secrets.
+    Secrets are the strings that the patterns find there and as many seeded random strings as
+    there are texts. Ordinary are the other strings of 8 and more characters, cut as tokens
+    are, and seeded names and paths. Of both kinds from texts, at most ``max_strings`` are used.
+    Distinct texts and strings are picked by their hash, the same ones in every run.
+
+    The threshold is set with a third of the ordinary strings that is held out, and new random
+    ones: at most one in a thousand ordinary strings and about 98 % of the random ones are above it.
     """
-    texts = docs.select(F.col(text_col).alias("text")).where("text is not null and length(text) <= 20000")
-    texts = texts.withColumn("place", F.xxhash64("text"))
+
+    @F.pandas_udf("array<struct<secret:boolean,value:string>>")
+    def labelled(texts: pd.Series) -> pd.Series:
+        found = map(training_strings, texts)
+        return pd.Series([[(True, v) for v in a] + [(False, v) for v in b] for a, b in found])
+
+    texts = docs.select(F.col(text_col).alias("text")).where("text is not null").withColumn("place", F.xxhash64("text"))
     share = max(1, texts.select(F.approx_count_distinct("place")).first()[0] // max_texts)
     picked = texts.where(F.pmod("place", F.lit(share)) == 0).dropDuplicates(["place"])
-    secrets, ordinary = random_strings(max_texts), []
-    for (text,) in picked.orderBy("place").limit(2 * max_texts).select("text").collect():
-        spans = pattern_spans(text)
-        secrets += [text[a:b] for a, _, b in spans]
-        ordinary += re.findall(r"[A-Za-z0-9_-]{8,}", redact(text, spans, " "))
-    return MarkovRatio.fit(secrets, ordinary, threshold)
+    strings = picked.select(F.explode(labelled("text")).alias("of")).select("of.*").distinct()
+    rows = strings.orderBy(F.xxhash64("value"), "secret").limit(max_strings).collect()
+    secrets = [v[:MAX_TRAINED] for secret, v in rows if secret] + random_strings(max_texts)
+    ordinary = [v for secret, v in rows if not secret] + ordinary_strings(2 * max_texts)
+    learned = MarkovRatio.fit(secrets, [v for k, v in enumerate(ordinary) if k % 3])
+    names = [learned.score(v) for v in ordinary[::3] if len(v) >= 16]
+    keys = [learned.score(v[:20]) for v in random_strings(2000, seed=1)]
+    return MarkovRatio.fit(secrets, ordinary, float(max(np.quantile(names, 0.999), np.quantile(keys, 0.02))))
 
 
 def with_secret_spans(docs: DataFrame, model: MarkovRatio, text_col: str = "text", into: str = "secrets") -> DataFrame:
