@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from barcast.llm import jobs, phrase_index, quality_rules, secret_scan, simhash
 from barcast.llm.staging import stored
 
+PASSAGE_WORDS = 10
+
 
 def _key() -> Column:
     """Identifies a row even if its id is null or taken by another text."""
@@ -48,16 +50,21 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no passage of ten words of a benchmark text."""
+    """Documents that contain no passage of ten words of a benchmark text.
+
+    Shorter benchmark texts are everyday phrases, and documents that hold them stay.
+    """
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = phrase_index.contamination(docs.select(_key().alias("key"), "text"), items, id_col="key")
+    items = items.where(F.regexp_count("text", F.lit(phrase_index.WORD)) >= PASSAGE_WORDS)
+    docs_by_key = docs.select(_key().alias("key"), "text")
+    found = phrase_index.contamination(docs_by_key, items, PASSAGE_WORDS, id_col="key")
     return _without(docs, found.where("n_hit > 0").select(F.col("id").alias("key")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, with secrets in their texts masked and ``n_chars`` counted anew."""
+    """All documents, with secrets in their texts masked and ``n_chars``, if there, counted anew."""
     masked = secret_scan.without_secrets(docs, secret_scan.train_model(docs))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
 
 def draw_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
