@@ -145,6 +145,23 @@ def label_views(split: DataFrame, horizons: tuple[str, ...] = config.MODEL_HORIZ
     )
 
 
+def label_view(split: DataFrame, horizon: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The rows of one horizon of :func:`label_views`, without copying them for the others.
+
+    Of a union of these views, a filter on ``horizon`` leaves only the scans that it needs.
+    """
+    return split.select(
+        "symbol",
+        "bar_date",
+        F.lit(horizon).alias("horizon"),
+        "split",
+        "features",
+        F.col(config.label_col(horizon)).alias("label"),
+        F.col(SAFE_PREFIX + config.lag_label_col(horizon)).alias("persist_change"),
+        *extra,
+    )
+
+
 def approx_split_borders(labelled: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Panel-wide border dates as approximate date quantiles (rank error <= 1/accuracy)."""
     q = F.percentile_approx(F.unix_date("bar_date"), [config.TRAIN_END_RANK, config.VALID_END_RANK], accuracy)

@@ -65,9 +65,13 @@ def dataset_root(spark: SparkSession, data_dir: str) -> str:
     return f"{shared_root(spark)}/barcast/{tag}"
 
 
-def files_version(table: DataFrame) -> str:
-    """Changes when a file of ``table`` is added, removed or rewritten."""
-    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+def files_version(spark: SparkSession, path: str) -> str:
+    """Changes when a file of the table at ``path`` is added, removed or rewritten.
+
+    Files are listed, not read: their contents are no column of the query.
+    """
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    files = listed.select("path", "length", "modificationTime")
     n, mixed = files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
     return f"{n}:{mixed}"
 

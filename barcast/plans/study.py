@@ -11,6 +11,7 @@ stage (and every horizon or sweep point) that already finished.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from barcast.operators import bars, evaluate, forest, market, modeling
 from barcast.plans import catalog
 from barcast.functions import normalise_symbol
 from barcast.plans.storage import TableStore, files_version, fingerprint, store_for
-from barcast.sources import read_bar_snapshots, read_index_bars
+from barcast.sources import read_bar_snapshots, read_index_bars, table_path
 
 LEARNING_EXTRA = ("pred_daily", "Log_Adj_Close")
 LEARNING_COLS = ("symbol", "bar_date", "horizon", "split", "features", "label", "persist_change") + LEARNING_EXTRA
@@ -49,8 +50,8 @@ class Study:
         self.as_of = as_of
         self.rolling = rolling
         self.store = store or store_for(spark, data_dir)
-        raw = (read_bar_snapshots(spark, data_dir), read_index_bars(spark, data_dir))
-        self.key = fingerprint(*map(files_version, raw), self.symbols, as_of, rolling)
+        raw = [files_version(spark, table_path(data_dir, name)) for name in ("bar_snapshots", "index_bars")]
+        self.key = fingerprint(*raw, self.symbols, as_of, rolling)
 
     # -- raw stages --------------------------------------------------------------------
 
@@ -81,15 +82,23 @@ class Study:
             rows = rows.hint("rebalance", *partition_by)
         return self.store.overwrite(rows, name, fp, partition_by)
 
+    def _load(self, rebuild: bool) -> tuple[DataFrame, DataFrame]:
+        """Clean bars, written by year, and the quarantine, from one pass over the raw lines."""
+        both = bars.sorted_lines(self.lines()).persist()
+        try:
+            by_year = bars.clean_part(both).withColumn("year", F.year("bar_date"))
+            clean = self._ensure("clean_bars", lambda: by_year, ("year",), rebuild=rebuild).drop("year")
+            return clean, self._ensure("quarantine", lambda: bars.rejected_part(both), rebuild=rebuild)
+        finally:
+            both.unpersist()
+
     def stored_quarantine(self, rebuild: bool = False) -> DataFrame:
         """Rejected lines with their reason, written as a table of their own."""
-        return self._ensure("quarantine", lambda: bars.quarantine(self.lines()), rebuild=rebuild)
+        return self._load(rebuild)[1]
 
     def stored_clean_bars(self, rebuild: bool = False) -> DataFrame:
         """Clean bars, written by year; the lines that they leave out go to the quarantine."""
-        self.stored_quarantine(rebuild)
-        by_year = self.clean_bars().withColumn("year", F.year("bar_date"))
-        return self._ensure("clean_bars", lambda: by_year, ("year",), rebuild=rebuild).drop("year")
+        return self._load(rebuild)[0]
 
     def stored_clean_index(self, rebuild: bool = False) -> DataFrame:
         """Clean index bars, written with a report of the days that were delivered twice."""
@@ -110,20 +119,20 @@ class Study:
         return self._ensure(name, build, ("year",), rebuild=rebuild).drop("year")
 
     def learning_sets(self, rebuild: bool = False, features_col: str = "features") -> DataFrame:
-        """The written learning sets (partitioned by horizon and split).
+        """The learning sets of all horizons, over rows that are written once, by split.
 
         ``features_col="features_safe"`` gives the sets whose feature arrays hold the
-        look-ahead-free lagged labels (written as their own table when first used).
+        look-ahead-free lagged labels.
         """
 
         def build() -> DataFrame:
-            split = modeling.chronological_split(modeling.labelled_rows(self.modeling_table(rebuild=rebuild)))
-            if features_col == "features_safe":
-                split = split.withColumn("features", modeling.safe_features(split))
-            return modeling.label_views(split, extra=LEARNING_EXTRA)
+            return modeling.chronological_split(modeling.labelled_rows(self.modeling_table(rebuild=rebuild)))
 
-        name = "learning_sets" if features_col == "features" else f"learning_sets_{features_col}"
-        rows = self._ensure(name, build, ("horizon", "split"), rebuild=rebuild).select(*LEARNING_COLS)
+        split = self._ensure("learning_rows", build, ("split",), rebuild=rebuild)
+        if features_col == "features_safe":
+            split = split.withColumn("features", modeling.safe_features(split))
+        views = [modeling.label_view(split, h, LEARNING_EXTRA) for h in config.MODEL_HORIZONS]
+        rows = reduce(DataFrame.unionByName, views).select(*LEARNING_COLS)
         return rows if features_col == "features" else rows.withColumnRenamed("features", features_col)
 
     # -- models ------------------------------------------------------------------------
@@ -135,21 +144,22 @@ class Study:
         seed: int = config.FOREST_SEED,
     ) -> dict[str, RandomForestRegressionModel]:
         """Fitted forests per horizon, loaded from the store when already fitted."""
-        rows = None
-        out = {}
-        for h, (depth, trees) in presets.items():
+        rows = self.learning_sets(features_col=features_col)
+
+        def stored_model(h: str) -> RandomForestRegressionModel:
             name = f"models/{features_col}/{h}"
-            fp = fingerprint(self.key, name, depth, trees, seed)
+            fp = fingerprint(self.key, name, *presets[h], seed)
             path = self.store.latest(name, fp)
             if path is None:
-                if rows is None:
-                    rows = self.learning_sets(features_col=features_col)
-                model = forest.fit_horizons(rows, {h: (depth, trees)}, features_col, seed)[h]
+                model = forest.fit_horizons(rows, {h: presets[h]}, features_col, seed)[h]
                 version, path = self.store.new_version(name)
                 model.write().save(path)
                 self.store.commit(name, version, fp)
-            out[h] = RandomForestRegressionModel.load(path)
-        return out
+            return RandomForestRegressionModel.load(path)
+
+        # Horizons are independent, and a fit is many small jobs: together they keep the cluster busy.
+        with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
+            return dict(zip(presets, pool.map(stored_model, presets), strict=True))
 
     def forecasts(self, features_col: str = "features", presets=config.FOREST_PRESETS) -> DataFrame:
         """Train and test predictions of the per-horizon forests, written once for all metrics."""
