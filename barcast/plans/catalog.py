@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars, drift, evaluate, features, market, modeling, quality
+from barcast.operators import bars, drift, evaluate, features, market, modeling, quality, risk
 from barcast.sources import read_bar_snapshots, read_index_bars, read_listings
 
 # ---------------------------------------------------------------------------------------
@@ -55,6 +55,20 @@ def persistence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluate.persistence_forecast(learning_rows(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------------------
+# Risk.
+
+
+def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volatility of each symbol expected for its next trading day."""
+    return risk.volatility_forecast(study(spark, data_dir))
+
+
+def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly growth, volatility, drawdown and beta of each symbol."""
+    return risk.risk_report(study(spark, data_dir), read_listings(spark, data_dir), index_clean(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Ingestion and feed monitoring.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import drift, evaluate, forest, modeling, symbol_forest
+from barcast.operators import drift, evaluate, explain, forest, modeling, significance, symbol_forest
 from barcast.plans import study as st
 from barcast.plans.study import Study
 
@@ -135,6 +135,24 @@ def forecast_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return study._ensure("forecast_latest", lambda: st.forecast_latest(models, study.modeling_table()))
 
 
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts with a range that holds about 80 % of the outcomes."""
+    return Study(spark, data_dir).forecast_ranges()
+
+
+def explain_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each feature adds to the forecast of every symbol's newest row."""
+    study = Study(spark, data_dir)
+    forests = {h: explain.forest_paths(spark.read.parquet(f"{path}/data")) for h, path in study.model_paths().items()}
+    return explain.contributions(st.latest_rows(study.modeling_table()), forests)
+
+
+def forecast_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the leak-free forests beat persistence on test rows by more than luck."""
+    rows = Study(spark, data_dir).forecasts(features_col="features_safe").where("split = 'test'")
+    return significance.forecast_gain(rows, "prediction", "persist_change")
+
+
 def sweep_max_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).sweep("max_depth", forest.depth_sweep_points)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars, evaluate, forest, market, modeling
+from barcast.operators import bars, evaluate, forest, intervals, market, modeling
 from barcast.plans import catalog
 from barcast.functions import normalise_symbol
 from barcast.plans.storage import TableStore, files_version, fingerprint, store_for
@@ -144,9 +144,19 @@ class Study:
         seed: int = config.FOREST_SEED,
     ) -> dict[str, RandomForestRegressionModel]:
         """Fitted forests per horizon, loaded from the store when already fitted."""
+        paths = self.model_paths(presets, features_col, seed)
+        return {h: RandomForestRegressionModel.load(path) for h, path in paths.items()}
+
+    def model_paths(
+        self,
+        presets: dict[str, tuple[int, int]] = config.FOREST_PRESETS,
+        features_col: str = "features",
+        seed: int = config.FOREST_SEED,
+    ) -> dict[str, str]:
+        """Folders of the forests of all horizons; those that aren't stored yet are fitted."""
         rows = self.learning_sets(features_col=features_col)
 
-        def stored_model(h: str) -> RandomForestRegressionModel:
+        def stored_model(h: str) -> str:
             name = f"models/{features_col}/{h}"
             fp = fingerprint(self.key, name, *presets[h], seed)
             path = self.store.latest(name, fp)
@@ -155,7 +165,7 @@ class Study:
                 version, path = self.store.new_version(name)
                 model.write().save(path)
                 self.store.commit(name, version, fp)
-            return RandomForestRegressionModel.load(path)
+            return path
 
         # Horizons are independent, and a fit is many small jobs: together they keep the cluster busy.
         with ThreadPoolExecutor(max_workers=max(1, len(presets))) as pool:
@@ -167,10 +177,27 @@ class Study:
         def build() -> DataFrame:
             models = self.models(presets, features_col)
             rows = self.learning_sets(features_col=features_col)
-            return forest.predict(models, rows, ("train", "test"), features_col, keep=("pred_daily", "Log_Adj_Close"))
+            keep = ("pred_daily", "Log_Adj_Close", "persist_change")
+            return forest.predict(models, rows, ("train", "test"), features_col, keep=keep)
 
         return self._ensure(f"forecasts/{features_col}/{fingerprint(sorted(presets.items()))}", build)
 
+    def forecast_ranges(self, features_col: str = "features_safe") -> DataFrame:
+        """Forecasts of valid and test rows with their ranges.
+
+        The ranges of leaves and their stretch are written like the forests, to serve new rows too.
+        """
+        models, rows = self.models(features_col=features_col), self.learning_sets(features_col=features_col)
+        leaves = self._ensure(
+            f"intervals/{features_col}/leaves", lambda: intervals.leaf_ranges(models, rows, features_col)
+        )
+        ranges = self._ensure(
+            f"intervals/{features_col}/ranges",
+            lambda: intervals.raw_ranges(models, rows, leaves, ["valid", "test"], features_col),
+        )
+        factors = self._ensure(f"intervals/{features_col}/stretch", lambda: intervals.stretch(ranges))
+        return intervals.calibrated(ranges, factors)
+
     # -- points ------------------------------------------------------------------------
 
     def points(self, name: str, keys: list[tuple], build, schema: str, parallelism: int = 5) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from barcast.operators import bars, evaluate, features, market, modeling, quality
+from barcast.operators import bars, evaluate, features, market, modeling, quality, risk
 from barcast.plans import catalog
 
 SQL_CASES = [
+    ("risk_report", catalog.risk_report, risk.RISK_REPORT_SQL, ("symbol", "year")),
     ("load_bars", catalog.load_bars, bars.CLEAN_BARS_QUERY_SQL, ("symbol", "bar_date")),
     ("quarantine_bars", catalog.quarantine_bars, bars.QUARANTINE_SQL, ("snap_id",)),
     ("reject_counts", catalog.reject_counts, bars.REJECT_COUNTS_SQL, ("reason",)),
