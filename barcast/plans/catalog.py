@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars, drift, evaluate, features, market, modeling, quality, risk
+from barcast.operators import bars, drift, evaluate, features, market, modeling, quality, regimes, risk
 from barcast.sources import read_bar_snapshots, read_index_bars, read_listings
 
 # ---------------------------------------------------------------------------------------
@@ -64,6 +64,11 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.volatility_forecast(study(spark, data_dir))
 
 
+def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods between lasting changes of each symbol's volatility."""
+    return regimes.volatility_regimes(study(spark, data_dir))
+
+
 def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly growth, volatility, drawdown and beta of each symbol."""
     return risk.risk_report(study(spark, data_dir), read_listings(spark, data_dir), index_clean(spark, data_dir))

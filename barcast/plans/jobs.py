@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import drift, evaluate, explain, forest, modeling, significance, symbol_forest
+from barcast.operators import chains, drift, evaluate, explain, forest, modeling, significance, symbol_forest
 from barcast.plans import study as st
+from barcast.plans.storage import use_checkpoints
 from barcast.plans.study import Study
+from barcast.sources import read_delistings
 
 FORECAST_COLS = ("symbol", "bar_date", "horizon", "split", "label", "prediction")
 
@@ -33,6 +35,17 @@ def load_index_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return Study(spark, data_dir).stored_clean_index()
 
 
+def adjusted_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjusted closes rebuilt from splits and dividends, beside those that the vendor delivered."""
+    return Study(spark, data_dir).adjusted_history()
+
+
+def chained_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of merged companies and their successors as one price series each."""
+    use_checkpoints(spark)
+    return chains.chained_series(Study(spark, data_dir).stored_clean_bars(), read_delistings(spark, data_dir))
+
+
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole feature job: validate, feature, join with the market and write the
     modelling table (rebuilt and atomically replaced on every run)."""

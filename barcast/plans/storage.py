@@ -59,6 +59,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the shared folder, if no folder was chosen."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def dataset_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for everything derived from the raw tables in ``data_dir``."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

@@ -18,11 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars, evaluate, forest, intervals, market, modeling
+from barcast.operators import adjustment, bars, evaluate, forest, intervals, market, modeling
 from barcast.plans import catalog
 from barcast.functions import normalise_symbol
 from barcast.plans.storage import TableStore, files_version, fingerprint, store_for
-from barcast.sources import read_bar_snapshots, read_index_bars, table_path
+from barcast.sources import read_bar_snapshots, read_corporate_actions, read_index_bars, table_path
 
 LEARNING_EXTRA = ("pred_daily", "Log_Adj_Close")
 LEARNING_COLS = ("symbol", "bar_date", "horizon", "split", "features", "label", "persist_change") + LEARNING_EXTRA
@@ -106,6 +106,16 @@ class Study:
         self._ensure("index_duplicates", lambda: market.index_duplicates(raw), rebuild=rebuild)
         return self._ensure("clean_index", self.clean_index, rebuild=rebuild)
 
+    def adjusted_history(self) -> DataFrame:
+        """Rebuilt adjusted closes, written next to the corporate actions that had to be set aside."""
+        version = fingerprint(files_version(self.spark, table_path(self.data_dir, "corporate_actions")))
+        line = adjustment.timeline(self.stored_clean_bars(), read_corporate_actions(self.spark, self.data_dir)).persist()
+        try:
+            self._ensure(f"adjustment/{version}/set_aside", lambda: adjustment.set_aside(line))
+            return self._ensure(f"adjustment/{version}/history", lambda: adjustment.adjusted_history(line))
+        finally:
+            line.unpersist()
+
     def modeling_table(self, rebuild: bool = False) -> DataFrame:
         """The written modelling table (partitioned by year of ``bar_date``)."""
 
@@ -280,13 +290,12 @@ def forecast_skill(forest_rmse_rows: DataFrame, persistence_rmse_rows: DataFrame
 
 
 def latest_rows(table: DataFrame) -> DataFrame:
-    """Each symbol's modelling row with the largest ``bar_date`` (one aggregation)."""
-    best = F.max_by(F.struct("features", "Log_Adj_Close"), "bar_date")
-    return (
-        table.groupBy("symbol")
-        .agg(F.max("bar_date").alias("bar_date"), best.alias("r"))
-        .select("symbol", "bar_date", F.col("r.features").alias("features"), F.col("r.Log_Adj_Close").alias("Log_Adj_Close"))
-    )
+    """Each symbol's modelling row with the largest ``bar_date``.
+
+    The newest dates are found without the wide feature arrays, which only the chosen rows need.
+    """
+    newest = table.groupBy("symbol").agg(F.max("bar_date").alias("bar_date"))
+    return table.join(newest, ["symbol", "bar_date"], "left_semi").select("symbol", "bar_date", "features", "Log_Adj_Close")
 
 
 def latest_forecasts(models: dict[str, RandomForestRegressionModel], table: DataFrame) -> DataFrame:

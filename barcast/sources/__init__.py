@@ -5,6 +5,8 @@ from barcast.sources.readers import (
     INDEX_BAR_SCHEMA,
     LISTING_SCHEMA,
     read_bar_snapshots,
+    read_corporate_actions,
+    read_delistings,
     read_index_bars,
     read_listings,
     stream_bar_snapshots,
@@ -17,6 +19,8 @@ __all__ = [
     "INDEX_BAR_SCHEMA",
     "LISTING_SCHEMA",
     "read_bar_snapshots",
+    "read_corporate_actions",
+    "read_delistings",
     "read_index_bars",
     "read_listings",
     "stream_bar_snapshots",

@@ -54,6 +54,26 @@ LISTING_SCHEMA = T.StructType(
     ]
 )
 
+CORPORATE_ACTION_SCHEMA = T.StructType(
+    [
+        T.StructField("action_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("ex_date", T.DateType()),
+        T.StructField("ratio", T.DoubleType()),
+        T.StructField("amount", T.DoubleType()),
+    ]
+)
+
+DELISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("successor", T.StringType()),
+        T.StructField("share_ratio", T.DoubleType()),
+    ]
+)
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -90,3 +110,13 @@ def stream_bar_snapshots(spark: SparkSession, path: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_corporate_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits and dividends; rows equal in ``action_id`` are copies."""
+    return spark.read.schema(CORPORATE_ACTION_SCHEMA).parquet(table_path(data_dir, "corporate_actions"))
+
+
+def read_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols that left the market, with the successor after a merger."""
+    return spark.read.schema(DELISTING_SCHEMA).parquet(table_path(data_dir, "delistings"))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from barcast.operators import bars, evaluate, features, market, modeling, quality, risk
-from barcast.plans import catalog
+from barcast.operators import adjustment, bars, chains, evaluate, features, market, modeling, quality, risk
+from barcast.plans import catalog, jobs
 
 SQL_CASES = [
+    ("chained_series", jobs.chained_series, chains.CHAINED_SERIES_SQL, ("series", "bar_date")),
+    ("adjusted_history", jobs.adjusted_history, adjustment.ADJUSTED_HISTORY_SQL, ("symbol", "bar_date")),
     ("risk_report", catalog.risk_report, risk.RISK_REPORT_SQL, ("symbol", "year")),
     ("load_bars", catalog.load_bars, bars.CLEAN_BARS_QUERY_SQL, ("symbol", "bar_date")),
     ("quarantine_bars", catalog.quarantine_bars, bars.QUARANTINE_SQL, ("snap_id",)),

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("bar_snapshots", "index_bars", "listings")
+TABLES = ("bar_snapshots", "index_bars", "listings", "corporate_actions", "delistings")
 
 
 def duck_frame(data_dir: str, sql: str) -> pd.DataFrame:
