@@ -7,8 +7,8 @@ language that spells it most cheaply wins. A phrase is a choice among the places
 sample and the letters of the alphabet, so it costs more in a larger sample, where phrases
 are longer. That makes samples of any size comparable.
 
-A cut and a step of the automaton are one table lookup, so many pieces of text are parsed
-side by side, a character of each at a time.
+Many pieces of text are parsed side by side, a character of each at a time. The steps of an
+automaton are stored without gaps, so its memory grows with the sample, not with the alphabet.
 """
 
 from __future__ import annotations
@@ -24,12 +24,13 @@ from pyspark.sql.window import Window
 
 PIECE_CHARS = 256  # parsed as one; a phrase doesn't go beyond a piece
 BATCH_CHARS = 1 << 20
+WINDOW = 64  # places tried at once for the steps of a state
 
 
-def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings of ``text``: [state, symbol], -1 for none.
+def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
+    """Steps of the automaton of all substrings of ``text``: the next state by symbol, per state.
 
-    State 0 is the empty string. ``text`` holds numbers below ``symbols``.
+    State 0 is the empty string.
     """
     steps: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
@@ -56,25 +57,74 @@ def suffix_automaton(text: list[int], symbols: int) -> np.ndarray:
                 to = split
             link[new] = to
         last = new
-    table = np.full((len(steps), symbols), -1, np.int32)
-    for state, to in enumerate(steps):
-        table[state, list(to)] = list(to.values())
-    return table
+    return steps
+
+
+@dataclass
+class ParsingTable:
+    """Steps of one language's automaton, each state's laid into the gaps of the others'.
+
+    The step of ``state`` by ``symbol`` is in ``cells[base[state] + symbol]``, if the upper half
+    of that cell is ``state``; its lower half is the next state times two. Otherwise a new phrase
+    begins, and ``first[symbol]`` is the next state times two, plus 1 if the phrase counts.
+    """
+
+    base: np.ndarray
+    cells: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, steps: list[dict[int, int]], symbols: int) -> ParsingTable:
+        """The table for symbols below ``symbols``; symbol 1 belongs to no phrase."""
+        first = np.ones(symbols, np.int64)
+        first[list(steps[0])] = [to * 2 + 1 for to in steps[0].values()]
+        first[1] = 0
+        base = np.zeros(len(steps), np.int64)
+        taken = np.zeros(2 * symbols + WINDOW, bool)
+        at = symbols  # so that no base is negative
+        states = sorted(range(1, len(steps)), key=lambda k: -len(steps[k]))
+        many = [k for k in states if len(steps[k]) > 1]
+        for state in many:
+            own = np.sort(np.fromiter(steps[state], np.int64))
+            own -= own[0]
+            while True:
+                if at + WINDOW + symbols > len(taken):
+                    taken = np.append(taken, np.zeros(len(taken), bool))
+                free = ~taken[at + np.arange(WINDOW)[:, None] + own].any(axis=1)
+                if free.any():
+                    break
+                at += WINDOW
+            at += int(free.argmax())
+            taken[at + own] = True
+            base[state] = at - min(steps[state])
+        # States with one step, the most by far, fill the gaps.
+        single = [k for k in states if len(steps[k]) == 1]
+        taken = np.append(taken, np.zeros(len(single), bool))
+        gaps = np.flatnonzero(~taken[symbols:])[: len(single)] + symbols
+        base[single] = gaps - np.array([next(iter(steps[k])) for k in single], np.int64)
+        cells = np.full(int(base.max()) + symbols, -1, np.int64)
+        for state in many + single:
+            cells[base[state] + np.fromiter(steps[state], np.int64)] = [state << 32 | to * 2 for to in steps[state].values()]
+        return cls(base, cells, first)
+
+    def step(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Next state times two, plus 1 where a phrase begins that counts."""
+        cell = self.cells[self.base[state] + symbol]
+        return np.where(cell >> 32 == state, cell & 0xFFFFFFFF, self.first[symbol])
 
 
 @dataclass
 class LanguageModel:
     """Parsing tables per language over a common alphabet.
 
-    ``tables[l][state * symbols + symbol]`` is the next state times two, plus 1 where a new
-    phrase begins. Symbol 0 is any run of characters that aren't letters, 1 a letter that no
-    sample has; it ends a phrase and belongs to none. ``costs[l]`` is the logarithm of the
-    number of choices for a phrase.
+    Symbol 0 is any run of characters that aren't letters, 1 a letter that no sample has; it
+    ends a phrase and belongs to none. ``costs[l]`` is the logarithm of the number of choices
+    for a phrase.
     """
 
     languages: list[str]
     alphabet: dict[str, int]
-    tables: list[np.ndarray]
+    tables: list[ParsingTable]
     costs: np.ndarray
 
     @classmethod
@@ -83,15 +133,10 @@ class LanguageModel:
         samples = {k: text for k, v in sorted(samples.items()) if (text := _normal(v))}
         letters = sorted(set("".join(samples.values())) - {" "})
         alphabet = {c: k + 2 for k, c in enumerate(letters)}
-        tables = []
-        for text in samples.values():
-            steps = suffix_automaton([alphabet.get(c, 0) for c in text], len(letters) + 2)
-            # Without a longer match, the next phrase begins with this character.
-            begins = steps < 0
-            begins[0] = True
-            to = np.where(begins, np.maximum(steps[0], 0), steps)
-            begins[:, 1] = False
-            tables.append((to * 2 + begins).ravel())
+        tables = [
+            ParsingTable.of(suffix_automaton([alphabet.get(c, 0) for c in text]), len(letters) + 2)
+            for text in samples.values()
+        ]
         sizes = np.array([len(text) for text in samples.values()])
         return cls(list(samples), alphabet, tables, np.log(sizes + len(letters) + 1))
 
@@ -113,10 +158,10 @@ class LanguageModel:
         going = np.searchsorted(-length, -np.arange(1, PIECE_CHARS + 1), side="right")
         out = np.zeros((len(texts), len(self.tables)), np.int64)
         for k, table in enumerate(self.tables):
-            state = np.zeros(len(text), np.int32)
-            count = np.zeros(len(text), np.int32)
+            state = np.zeros(len(text), np.int64)
+            count = np.zeros(len(text), np.int64)
             for i, n in enumerate(going[going > 0]):
-                to = table[state[:n] * symbols + flat[start[:n] + i]]
+                to = table.step(state[:n], flat[start[:n] + i])
                 count[:n] += to & 1
                 state[:n] = to >> 1
             out[:, k] = np.bincount(text, count, minlength=len(texts))

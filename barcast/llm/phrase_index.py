@@ -31,6 +31,7 @@ from barcast.llm.text_arrays import ALPHANUMERIC, split_words, text_slices
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"  # letters and digits, in either case
 SEGMENT_BYTES = 4 << 20  # text in one segment; a longer document has its own
 BLOCK_CHARS = 2_000_000  # benchmark text searched for at once
+CANDIDATES = 1 << 20  # places checked at once for some windows; a single one has at most a segment's words
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -73,12 +74,16 @@ def _one_list(values: pa.Array) -> pa.Array:
 
 @dataclass
 class Phrases:
-    """Windows of phrase texts: terms[w, k] for k below length[w], from the item in row item[w]."""
+    """Different windows of phrase texts: ``terms[w, k]`` for k below ``length[w]``.
+
+    Window w stands in the items ``items[k]`` for k in ``item[first[w]:first[w + 1]]``.
+    """
 
     items: list[str]
-    item: np.ndarray
     terms: np.ndarray
     length: np.ndarray
+    item: np.ndarray
+    first: np.ndarray
 
     @classmethod
     def windows(cls, items: list[str], texts: list[str | None], size: int) -> Phrases:
@@ -89,7 +94,24 @@ class Phrases:
         windows = np.where(n >= size, n - size + 1, np.minimum(n, 1))
         item = np.repeat(np.arange(len(n)), windows)
         start = np.repeat(words.first[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-        return cls(items, item, hashes[start[:, None] + np.arange(size)], np.minimum(n, size)[item])
+        length = np.minimum(n, size)[item]
+        terms = np.where(np.arange(size) < length[:, None], hashes[start[:, None] + np.arange(size)], 0)
+        different, window = np.unique(np.column_stack([length, terms]), axis=0, return_inverse=True)
+        held = np.unique(window.ravel() * max(1, len(items)) + item)
+        first = np.searchsorted(held, np.arange(len(different) + 1) * len(items))
+        return cls(items, different[:, 1:], different[:, 0], held % max(1, len(items)), first)
+
+
+def _joined_spans(keys: list[np.ndarray], start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Spans in which those that overlap or adjoin and have equal ``keys`` are one: keys, start, end."""
+    order = np.lexsort((start, *reversed(keys)))
+    keys, start, end = [k[order] for k in keys], start[order], end[order]
+    new = np.ones(len(start), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    reach = np.maximum.accumulate(np.cumsum(new) << 32 | end) & 0xFFFFFFFF
+    new[1:] |= start[1:] > reach[:-1]
+    at = np.flatnonzero(new)
+    return *(k[at] for k in keys), start[at], reach[np.append(at, len(start))[1:] - 1]
 
 
 @dataclass
@@ -111,21 +133,35 @@ class Segment:
         return (at < len(self.postings)) & (np.append(self.postings, 0)[at] <= (term << 32 | np.maximum(high, 0)))
 
     def find(self, phrases: Phrases, slack: int) -> tuple[np.ndarray, ...]:
-        """Window, document, start and exactness of each match.
+        """Item, document, exactness, start and end of the matches; those that overlap or adjoin are one.
 
-        A match has every word of the window within ``slack`` places of where the phrase,
+        A match has every word of a window within ``slack`` places of where the phrase,
         laid on an occurrence of its rarest word, would put it; an exact one, at that place.
         """
-        none = (np.empty(0, np.int64),) * 3 + (np.empty(0, bool),)
-        if not len(self.terms) or not len(phrases.item):
-            return none
         used = np.arange(phrases.terms.shape[1]) < phrases.length[:, None]
-        term = np.minimum(np.searchsorted(self.terms, phrases.terms), len(self.terms) - 1)
-        window = np.flatnonzero(((self.terms[term] == phrases.terms) | ~used).all(axis=1))
+        term = np.minimum(np.searchsorted(self.terms, phrases.terms), max(0, len(self.terms) - 1))
+        known = self.terms[term] == phrases.terms if len(self.terms) else np.zeros_like(used)
+        window = np.flatnonzero((known | ~used).all(axis=1))
         if not len(window):
-            return none
+            return (np.empty(0, np.int64),) * 2 + (np.empty(0, bool),) + (np.empty(0, np.int64),) * 2
         term, used = term[window], used[window]
         count = np.where(used, np.diff(self.offsets)[term], np.iinfo(np.int64).max)
+        # Windows of frequent words have many candidates: they are checked in parts, each joined at once.
+        part = np.cumsum(count.min(axis=1)) // CANDIDATES
+        spans = [
+            self._spans(phrases, window[k], term[k], used[k], count[k], slack)
+            for k in np.split(np.arange(len(window)), np.flatnonzero(np.diff(part)) + 1)
+        ]
+        window, doc, exact, start, end = (np.concatenate(x) for x in zip(*spans, strict=True))
+        n = np.diff(phrases.first)[window]
+        row = np.repeat(np.arange(len(window)), n)
+        item = phrases.item[np.repeat(phrases.first[window] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+        return _joined_spans([item, doc[row], exact[row]], start[row], end[row])
+
+    def _spans(
+        self, phrases: Phrases, window: np.ndarray, term: np.ndarray, used: np.ndarray, count: np.ndarray, slack: int
+    ) -> tuple[np.ndarray, ...]:
+        """Window, document, exactness, start and end of the matches of some windows."""
         place = np.argsort(count, axis=1, kind="stable")  # rarest word first
         rows = np.arange(len(window))
         rarest, n = term[rows, place[:, 0]], count[rows, place[:, 0]]
@@ -139,11 +175,11 @@ class Segment:
             here = skip | (self.has(own, at, at) & (at >= 0))
             keep = here | self.has(own, at - slack, at + slack) if slack else here
             row, start, exact = row[keep], start[keep], (exact & here)[keep]
-        length = phrases.length[window[row]]
+        end = start + phrases.length[window[row]]
         # The rarest word tells the document; an exact match lies in it whole, another is cut to it.
         doc = np.searchsorted(self.first, start + place[row, 0], side="right") - 1
-        inside = (start >= self.first[doc]) & (start + length <= self.first[doc + 1])
-        return window[row][inside], doc[inside], start[inside], exact[inside]
+        inside = (start >= self.first[doc]) & (end <= self.first[doc + 1])
+        return _joined_spans([window[row][inside], doc[inside], exact[inside]], start[inside], end[inside])
 
 
 def search(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
@@ -157,25 +193,15 @@ def search(index: DataFrame, phrases: Phrases, slack: int = 0) -> DataFrame:
             for i in range(batch.num_rows):
                 columns = [batch.column(c)[i].values for c in ("first", "terms", "offsets", "positions")]
                 segment = Segment(*(c.to_numpy() for c in columns))
-                window, doc, start, exact = segment.find(phrases, slack)
-                item, end = phrases.item[window], start + phrases.length[window]
-                order = np.lexsort((start, item, doc, exact))
-                item, doc, start, end, exact = (x[order] for x in (item, doc, start, end, exact))
-                # Windows of one item have one length, so that their ends are in order too.
-                new = np.ones(len(item), bool)
-                new[1:] = (
-                    (np.diff(item) != 0) | (np.diff(doc) != 0) | (exact[1:] != exact[:-1]) | (start[1:] > end[:-1])
-                )
-                at = np.flatnonzero(new)
-                last = np.append(at, len(item))[1:] - 1
+                item, doc, exact, start, end = segment.find(phrases, slack)
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "segment": pa.array([batch.column("segment")[i].as_py()] * len(at), pa.string()),
-                        "doc": pa.array(doc[at].astype(np.int32)),
-                        "item": pa.array([phrases.items[k] for k in item[at]], pa.string()),
-                        "start": pa.array(start[at].astype(np.int32)),
-                        "end": pa.array(end[last].astype(np.int32)),
-                        "exact": pa.array(exact[at]),
+                        "segment": pa.array([batch.column("segment")[i].as_py()] * len(item), pa.string()),
+                        "doc": pa.array(doc.astype(np.int32)),
+                        "item": pa.array([phrases.items[k] for k in item], pa.string()),
+                        "start": pa.array(start.astype(np.int32)),
+                        "end": pa.array(end.astype(np.int32)),
+                        "exact": pa.array(exact),
                     }
                 )
 
