@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars, drift, evaluate, features, market, modeling, quality, regimes, risk
+from barcast.operators import bars, drift, evaluate, features, market, modeling, quality, regimes, resemblance, risk
 from barcast.sources import read_bar_snapshots, read_index_bars, read_listings
 
 # ---------------------------------------------------------------------------------------
@@ -74,6 +74,16 @@ def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_report(study(spark, data_dir), read_listings(spark, data_dir), index_clean(spark, data_dir))
 
 
+def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten symbols that move most closely with each symbol."""
+    return resemblance.correlated_peers(study(spark, data_dir))
+
+
+def similar_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten past months of any symbol most like each symbol's last one, and what followed."""
+    return resemblance.similar_periods(study(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Ingestion and feed monitoring.
 

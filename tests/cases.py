@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from barcast.operators import adjustment, bars, chains, evaluate, features, market, modeling, quality, risk
+from barcast.operators import adjustment, bars, chains, evaluate, features, market, modeling, quality, resemblance, risk
 from barcast.plans import catalog, jobs
 
 SQL_CASES = [
+    ("correlated_peers", catalog.correlated_peers, resemblance.CORRELATED_PEERS_SQL, ("symbol", "rank")),
+    ("similar_periods", catalog.similar_periods, resemblance.SIMILAR_PERIODS_SQL, ("symbol", "rank")),
     ("chained_series", jobs.chained_series, chains.CHAINED_SERIES_SQL, ("series", "bar_date")),
     ("adjusted_history", jobs.adjusted_history, adjustment.ADJUSTED_HISTORY_SQL, ("symbol", "bar_date")),
     ("risk_report", catalog.risk_report, risk.RISK_REPORT_SQL, ("symbol", "year")),
