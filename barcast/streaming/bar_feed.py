@@ -7,30 +7,36 @@ handled in ``foreachBatch``:
 * valid lines are reduced to the newest version per (symbol, bar_date) within the
   batch and written as the batch's clean-bar changes;
 * derived per-symbol tables (last close, persistence forecast, backward features,
-  forest forecasts) are recomputed for the symbols the batch touched.
+  forest forecasts) are recomputed for the symbols the batch touched; of the backward
+  features, only the rows that the batch can change.
 
 Each output of a batch is a committed table version fingerprinted by the batch id. A
 batch that is replayed after a stop writes just the outputs that were not committed, and
 the stream's checkpoint makes a restart continue with the next unprocessed lines.
 Because "newest version wins" is associative, the current clean table is the same
 newest-version reduction over all committed changes, whatever the order and size
-of the batches; late corrections simply win by ``as_of``.
+of the batches; late corrections simply win by ``as_of``. Every ``COMPACT_EVERY`` batches the
+changes so far are reduced to one table, so that no batch reads all earlier ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import bars
+from barcast.operators import bars, features
 from barcast.operators.persistence import NEEDED_BARS, latest_persistence, newest_bars
+from barcast.plans.incremental import LOOK_BACK
 from barcast.plans.storage import TableStore
 from barcast.sources import BAR_SNAPSHOT_SCHEMA, stream_bar_snapshots
 
-# A derived table: name, key columns, function (clean view of touched symbols) -> rows.
+COMPACT_EVERY = 16
+
+# A derived table: name, key columns, function (clean view of touched symbols) -> rows. The view
+# also has ``first_change`` and ``last_change``, the first and last day that the batch has bars of.
 Derived = tuple[str, tuple[str, ...], Callable[[DataFrame], DataFrame]]
 
 
@@ -93,24 +99,28 @@ class BarFeed:
         versions = written("clean_changes", lambda: bars.latest_versions(bars.valid_lines(lines)))
         lines.unpersist()
         if self.derived:
-            touched = versions.select("symbol").distinct()
-            view = self.clean_view().join(touched, "symbol", "left_semi").persist()
+            days = F.min("bar_date").alias("first_change"), F.max("bar_date").alias("last_change")
+            view = self.clean_view().join(versions.groupBy("symbol").agg(*days), "symbol").persist()
             for name, _, build in self.derived:
                 written(f"{name}_changes", lambda: build(view))
             view.unpersist()
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            written("clean_compacted", self.clean_view)
 
     # -- views -------------------------------------------------------------------------
 
-    def _changes(self, part: str) -> DataFrame | None:
+    def _changes(self, part: str, compacted: str | None = None) -> DataFrame | None:
+        """All committed changes; those up to the newest table in ``compacted`` are read from it."""
+        reduced = self.store.committed(self._table(compacted)) if compacted else {}
+        upto = max(reduced, default="")
+        paths = [self.store.version_path(self._table(compacted), reduced[upto])] if upto else []
         done = self.store.committed(self._table(part))
-        if not done:
-            return None
-        paths = [self.store.version_path(self._table(part), v) for v in done.values()]
-        return self.spark.read.parquet(*paths)
+        paths += [self.store.version_path(self._table(part), v) for tag, v in done.items() if tag > upto]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def clean_view(self) -> DataFrame:
         """Current clean bars: newest version per bar over all committed changes."""
-        changes = self._changes("clean_changes")
+        changes = self._changes("clean_changes", "clean_compacted")
         if changes is None:
             return bars.clean_bars(self.spark.createDataFrame([], BAR_SNAPSHOT_SCHEMA))
         return bars.latest_versions(changes.drop("batch_id"))
@@ -150,9 +160,18 @@ def persistence_latest(view: DataFrame) -> DataFrame:
 
 
 def backward_features(view: DataFrame) -> DataFrame:
-    from barcast.operators import features
-
-    return features.backward_features(bars.filter_years(view))
+    """Rows from each symbol's first changed bar to ``LOOK_BACK`` bars after its last one.
+
+    No other row reads a changed bar, and these read no more than ``LOOK_BACK`` bars before them.
+    """
+    series = Window.partitionBy("symbol")
+    place = F.row_number().over(series.orderBy("bar_date"))
+    since_first = place - F.count_if(F.col("bar_date") < F.col("first_change")).over(series)
+    since_last = place - F.count_if(F.col("bar_date") <= F.col("last_change")).over(series)
+    rows = bars.filter_years(view).withColumns({"since_first": since_first, "since_last": since_last})
+    rows = rows.where((F.col("since_first") > -LOOK_BACK) & (F.col("since_last") <= LOOK_BACK))
+    rows = features.add_backward(features.add_logs(rows)).where("since_first > 0")
+    return rows.select("symbol", "bar_date", *config.BACKWARD_COLS).na.fill(0.0)
 
 
 def forest_latest(models, clean_index: DataFrame) -> Callable[[DataFrame], DataFrame]:

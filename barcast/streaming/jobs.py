@@ -1,8 +1,8 @@
 """Streaming jobs over a data folder: ``(spark, data_dir) -> DataFrame``.
 
-Each job runs the bar feed over every line available now (resuming from its
-checkpoint, so a second run processes only new lines) and returns the table the
-stream maintains.
+Each job runs a bar feed over every line available now (resuming from its checkpoint, so
+a second run processes only new lines) and returns the table the stream maintains. Clean
+bars and quarantine share one feed; each derived table has its own and pays for no other.
 """
 
 from __future__ import annotations
@@ -11,44 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barcast.plans.storage import store_for
 from barcast.sources import table_glob
-from barcast.streaming.bar_feed import BACKWARD, LAST_CLOSE, PERSISTENCE, BarFeed, forest_latest
+from barcast.streaming.bar_feed import BACKWARD, LAST_CLOSE, PERSISTENCE, BarFeed, Derived, forest_latest
 
 
-def bar_feed(spark: SparkSession, data_dir: str) -> BarFeed:
-    """The feed of clean bars, quarantine, last close, persistence and backward features."""
-    return BarFeed(
-        spark,
-        table_glob(data_dir, "bar_snapshots"),
-        store_for(spark, data_dir),
-        name="bar_feed",
-        derived=(LAST_CLOSE, PERSISTENCE, BACKWARD),
-    )
-
-
-def _run(spark: SparkSession, data_dir: str) -> BarFeed:
-    feed = bar_feed(spark, data_dir)
+def _current_feed(spark: SparkSession, data_dir: str, name: str = "bar_feed", derived: tuple[Derived, ...] = ()) -> BarFeed:
+    """A feed that has handled every line available now."""
+    feed = BarFeed(spark, table_glob(data_dir, "bar_snapshots"), store_for(spark, data_dir), name=name, derived=derived)
     feed.run_available()
     return feed
 
 
+def _derived(spark: SparkSession, data_dir: str, table: Derived) -> DataFrame:
+    return _current_feed(spark, data_dir, f"bar_feed_{table[0]}", (table,)).derived_view(table[0])
+
+
 def stream_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).clean_view()
+    return _current_feed(spark, data_dir).clean_view()
 
 
 def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).quarantine_view()
+    return _current_feed(spark, data_dir).quarantine_view()
 
 
 def stream_last_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).derived_view("last_close")
+    return _derived(spark, data_dir, LAST_CLOSE)
 
 
 def stream_persistence_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).derived_view("persistence_forecast")
+    return _derived(spark, data_dir, PERSISTENCE)
 
 
 def stream_backward_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir).derived_view("backward_features")
+    return _derived(spark, data_dir, BACKWARD)
 
 
 def stream_forest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +51,8 @@ def stream_forest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     study = Study(spark, data_dir)
     models = study.models()
-    derived = (("forest_forecasts", ("symbol", "horizon"), forest_latest(models, study.stored_clean_index())),)
-    feed = BarFeed(
-        spark, table_glob(data_dir, "bar_snapshots"), store_for(spark, data_dir), name="bar_feed_forest", derived=derived
-    )
-    feed.run_available()
-    return feed.derived_view("forest_forecasts")
+    latest = forest_latest(models, study.stored_clean_index())
+    return _derived(spark, data_dir, ("forest_forecasts", ("symbol", "horizon"), latest))
 
 
 def _sql() -> dict[str, str]:

@@ -9,10 +9,11 @@ import pytest
 from conftest import data_root
 from pyspark.sql import functions as F
 
-from barcast.operators import bars
+from barcast.operators import bars, features
 from barcast.plans.storage import TableStore
 from barcast.plans.study import Study
-from barcast.streaming.bar_feed import LAST_CLOSE, PERSISTENCE, BarFeed
+from barcast.streaming import bar_feed
+from barcast.streaming.bar_feed import BACKWARD, LAST_CLOSE, PERSISTENCE, BarFeed
 
 
 def rows(df):
@@ -92,3 +93,24 @@ def test_newest_version_wins_with_ties_and_extreme_ids(spark):
     assert rows(newest.select("symbol", "adj_close", "snap_id")) == [("A", 11.0, high), ("B", None, 3)]
     plan = newest._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_backward_features_follow_deliveries_and_touch_few_rows(spark, growing, tmp_path, monkeypatch):
+    folder, _, lines = growing
+    monkeypatch.setattr(bar_feed, "COMPACT_EVERY", 2)
+    path = f"{folder}/bar_snapshots.parquet"
+    feed = BarFeed(spark, path, TableStore(spark, f"{tmp_path}/state"), derived=(BACKWARD,))
+    valid = bars.valid_lines(lines).select("snap_id", "symbol", "bar_date")
+    newest = bars.filter_years(valid).groupBy("symbol").agg(F.max("bar_date").alias("bar_date"))
+    last_day = valid.join(newest, ["symbol", "bar_date"]).select("snap_id").distinct().persist()
+    # First lines in any order, then the rest, then each symbol's newest day.
+    mixed = F.pmod(F.xxhash64("snap_id"), F.lit(5)) == 0
+    earlier = lines.join(last_day, "snap_id", "left_anti")
+    for part in (earlier.where(~mixed), earlier.where(mixed), lines.join(last_day, "snap_id", "left_semi")):
+        part.coalesce(1).select(lines.columns).write.mode("append").parquet(path)
+        feed.run_available()
+    want = features.backward_features(bars.filter_years(bars.clean_bars(lines)))
+    assert rows(feed.derived_view("backward_features").select(want.columns)) == rows(want)
+    changes = feed._changes("backward_features_changes").groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["count"] for r in changes}[2] == newest.count() < want.count() / 10
+    assert list(feed.store.committed(feed._table("clean_compacted"))) == ["batch-000000000001"]
