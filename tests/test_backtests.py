@@ -52,7 +52,7 @@ def test_outcome_dates_are_those_of_later_bars(spark, study):
     dates = {}
     for r in bars.filter_years(study.stored_clean_bars()).select("symbol", "bar_date").orderBy("symbol", "bar_date").collect():
         dates.setdefault(r["symbol"], []).append(r["bar_date"])
-    rows = backtest._dated_rows(study).select("symbol", "bar_date", "horizon", "outcome_date").collect()
+    rows = backtest.dated_rows(study).select("symbol", "bar_date", "horizon", "outcome_date").collect()
     assert rows
     for r in rows:
         series = dates[r["symbol"]]
@@ -62,7 +62,7 @@ def test_outcome_dates_are_those_of_later_bars(spark, study):
 def test_walk_forward_scores_match_their_forecasts(spark, study, sf0001, monkeypatch):
     scores = by_key(backtest.walk_forward_study(spark, sf0001), "test_year", "horizon")
     forecasts = backtest.yearly_forecasts(study).toPandas()
-    rows = backtest._dated_rows(study).drop("features").toPandas()
+    rows = backtest.dated_rows(study).drop("features").toPandas()
     assert len(scores) == len(forecasts.groupby(["test_year", "horizon"]))
     for (year, horizon), own in forecasts.groupby(["test_year", "horizon"]):
         score = scores[year, horizon]
