@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast import config
+from barcast.functions.joins import sized_broadcast
 from barcast.operators import bars, market, modeling
 from barcast.plans.storage import TableStore
 
@@ -129,7 +130,8 @@ class FeatureTable:
         if written is None:
             return None
         paths, schema = self._years(version_id).values(), written.drop("year").schema
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+        return modeling.unpacked(stored)
 
     def read(self, version_id: str | None = None) -> DataFrame:
         """The modelling view of :meth:`read_whole`."""
@@ -137,7 +139,7 @@ class FeatureTable:
 
     def _replace_years(self, rows: DataFrame, first_year: int, version_id: str) -> None:
         """Commit a version whose years from ``first_year`` on are ``rows``."""
-        by_year = rows.withColumn("year", F.year("bar_date")).hint("rebalance", "year")
+        by_year = modeling.packed(rows).withColumn("year", F.year("bar_date"))
         path = self.store.write(by_year, self.name, version_id, ("year",))
         years = {y: p for y, p in self._years().items() if y < first_year}
         written = self.spark.read.schema(by_year.schema).parquet(path).select("year").distinct().collect()
@@ -170,9 +172,10 @@ class FeatureTable:
             self._commit(self._years(), delivery_id)
             return self.read()
         first_year = first_year or config.STUDY_FIRST_YEAR
-        rows = modeling_rows(needed, clean_index).join(starts, "symbol").where("bar_date >= start").drop("start")
+        by_symbol = sized_broadcast(starts)  # so that the wide rows stay where they are
+        rows = modeling_rows(needed, clean_index).join(by_symbol, "symbol").where("bar_date >= start").drop("start")
         if stored is not None:
-            later = stored.where(F.col("bar_date") >= date(first_year, 1, 1)).join(starts, "symbol", "left")
+            later = stored.where(F.col("bar_date") >= date(first_year, 1, 1)).join(by_symbol, "symbol", "left")
             rows = rows.unionByName(later.where("start is null or bar_date < start").drop("start"))
         self._replace_years(rows, first_year, delivery_id)
         starts.unpersist()
