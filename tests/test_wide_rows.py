@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import modeling
+from barcast.operators import forest, modeling
 
 DAY = date(2015, 1, 1)
 
@@ -36,3 +36,8 @@ def test_packed_table_reads_back_whole(labelled):
     packed = modeling.packed(labelled)
     assert packed.select(F.max(F.size("features"))).first()[0] == len(config.ASSET_FEATURE_COLS)
     assert modeling.unpacked(packed).select(labelled.columns).exceptAll(labelled).isEmpty()
+
+
+def test_fits_use_few_partitions(spark, labelled):
+    assert forest.layout(labelled, 200).rdd.getNumPartitions() == forest.MAX_PARTITIONS
+    assert forest.layout(labelled, 8).rdd.getNumPartitions() == 8
