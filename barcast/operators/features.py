@@ -16,7 +16,7 @@ rows per partition.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -101,14 +101,17 @@ def rolling_columns(key: str = "symbol", suffix: str = "") -> dict[str, Column]:
     return cols
 
 
-def _frame_stats(values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mean and sample deviation over each value and the ``k`` before it; NaN where too few are known."""
-    frames = np.lib.stride_tricks.sliding_window_view(np.concatenate([np.full(k, np.nan), values]), k + 1)
-    known = ~np.isnan(frames)
-    n = known.sum(axis=1)
-    mean = np.divide(np.where(known, frames, 0.0).sum(axis=1), n, out=np.full(len(n), np.nan), where=n > 0)
-    squares = (np.where(known, frames - mean[:, None], 0.0) ** 2).sum(axis=1)
-    return mean, np.sqrt(np.divide(squares, n - 1, out=np.full(len(n), np.nan), where=n > 1))
+def _frame_stats(values: np.ndarray, known: np.ndarray, k: int) -> tuple[np.ma.MaskedArray, np.ma.MaskedArray]:
+    """Mean and sample deviation over each value and the ``k`` before it; masked where too few are known."""
+    with np.errstate(invalid="ignore", divide="ignore"):
+        frames = np.lib.stride_tricks.sliding_window_view(np.concatenate([np.zeros(k), np.where(known, values, 0.0)]), k + 1)
+        inside = np.lib.stride_tricks.sliding_window_view(np.concatenate([np.zeros(k), known.astype(float)]), k + 1)
+        n = inside.sum(axis=1)
+        mean = frames.sum(axis=1) / n
+        gaps = frames - mean[:, None]
+        gaps[inside == 0] = 0.0
+        deviation = np.sqrt(np.einsum("ij,ij->i", gaps, gaps) / (n - 1))
+    return np.ma.array(mean, mask=n < 1), np.ma.array(deviation, mask=n < 2)
 
 
 def add_rolling(df: DataFrame, key: str = "symbol", suffix: str = "", method: str = "exact") -> DataFrame:
@@ -124,18 +127,22 @@ def add_rolling(df: DataFrame, key: str = "symbol", suffix: str = "", method: st
         raise ValueError(f"unknown rolling method {method!r}")
     names = list(rolling_columns(key, suffix))
 
-    def one_series(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("bar_date", ignore_index=True)
-        returns, volumes = (rows[c + suffix].to_numpy(float) for c in ("log_return", "log_volume"))
-        out = {f"daily_mean{suffix}": _frame_stats(returns, config.DAILY_MEAN_FRAME)[0]}
-        for p, k in config.FRAMES:
-            out[f"{p}_mean{suffix}"], out[f"{p}_std{suffix}"] = _frame_stats(returns, k)
-            out[f"{p}_volume_mean{suffix}"], out[f"{p}_volume_std{suffix}"] = _frame_stats(volumes, k)
-        stats = pd.DataFrame({c: out[c] for c in names}).astype(object)
-        return pd.concat([rows, stats.where(stats.notna(), None)], axis=1)
+    def one_series(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("bar_date")
+        out = {}
+        for c, infix in (("log_return", ""), ("log_volume", "_volume")):
+            known = rows[c + suffix].is_valid().to_numpy()
+            values = rows[c + suffix].to_numpy()
+            for p, k in config.FRAMES:
+                out[f"{p}{infix}_mean{suffix}"], out[f"{p}{infix}_std{suffix}"] = _frame_stats(values, known, k)
+            if not infix:
+                out[f"daily_mean{suffix}"] = _frame_stats(values, known, config.DAILY_MEAN_FRAME)[0]
+        for name in names:
+            rows = rows.append_column(name, pa.array(out[name].filled(0.0), mask=np.ma.getmaskarray(out[name])))
+        return rows
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema] + [f"`{c}` double" for c in names]
-    return df.groupBy(key).applyInPandas(one_series, ", ".join(fields))
+    return df.groupBy(key).applyInArrow(one_series, ", ".join(fields))
 
 
 def add_logs(bars: DataFrame) -> DataFrame:
@@ -172,7 +179,7 @@ def asset_features(
     return df.na.fill(0.0) if fill else df
 
 
-def backward_features(study_bars: DataFrame, rolling: str = "exact") -> DataFrame:
+def backward_features(study_bars: DataFrame, rolling: str = "grouped") -> DataFrame:
     """Features that read only the current and earlier rows, filled with 0."""
     df = add_logs(study_bars.select("symbol", "bar_date", "open", "high", "low", "adj_close", "volume"))
     df = add_backward(df, rolling=rolling)

@@ -22,21 +22,19 @@ SAFE_PREFIX = "safe_"
 VIEW_COLS = ("symbol", "bar_date", "features") + config.LABEL_COLS + config.LEAD_COLS
 
 
-def asset_features_ext(study_bars: DataFrame, rolling: str = "exact") -> DataFrame:
+def asset_features_ext(study_bars: DataFrame, rolling: str = "grouped") -> DataFrame:
     """Asset features (lagged labels taken from the previous row) plus safe lagged labels and the
     quarterly-label flag, filled with 0."""
-    df = feat.add_logs(study_bars.select("symbol", "bar_date", "open", "high", "low", "adj_close", "volume"))
+    df = feat.add_logs(study_bars).select("symbol", "bar_date", *config.LOG_COLS)
     safe = {SAFE_PREFIX + k: v for k, v in feat.lagged_diff_columns(mode="safe").items()}
     df = df.withColumns({**feat.lead_columns(), **feat.lagged_diff_columns(mode="previous_label"), **safe})
     df = df.withColumns(feat.forward_diff_columns())
     df = df.withColumn("has_quarterly", F.col(config.lead_col("quarterly")).isNotNull())
-    df = feat.add_backward(df, rolling=rolling)
-    drop = ("open", "high", "low", "adj_close", "volume")
-    return df.drop(*drop).na.fill(0.0)
+    return feat.add_backward(df, rolling=rolling).na.fill(0.0)
 
 
 def market_features(
-    study_bars: DataFrame, clean_index: DataFrame, rolling: str = "exact", code: str = config.BROAD_INDEX
+    study_bars: DataFrame, clean_index: DataFrame, rolling: str = "grouped", code: str = config.BROAD_INDEX
 ) -> DataFrame:
     """Symbol features joined with the broad index's features on the trading day."""
     asset = asset_features_ext(study_bars, rolling=rolling)

@@ -37,7 +37,7 @@ def index_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.clean_index_bars(read_index_bars(spark, data_dir))
 
 
-def model_table(spark: SparkSession, data_dir: str, rolling: str = "exact") -> DataFrame:
+def model_table(spark: SparkSession, data_dir: str, rolling: str = "grouped") -> DataFrame:
     joined = modeling.market_features(study(spark, data_dir), index_clean(spark, data_dir), rolling=rolling)
     return modeling.modeling_table(joined)
 

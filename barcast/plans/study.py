@@ -43,7 +43,7 @@ class Study:
         data_dir: str,
         symbols: tuple[str, ...] | None = None,
         as_of: str | None = None,
-        rolling: str = "exact",
+        rolling: str = "grouped",
         store: TableStore | None = None,
     ):
         self.spark = spark
