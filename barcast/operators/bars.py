@@ -94,31 +94,6 @@ def quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
-def sorted_lines(lines: DataFrame) -> DataFrame:
-    """Clean bars and rejected lines from one pass over the raw lines.
-
-    A row is either a clean bar or has ``rejected``, the line of the quarantine.
-    :func:`clean_part` and :func:`rejected_part` separate them.
-    """
-    marked = classify_lines(lines).withColumn("newest", _newest_number())
-    valid = F.col("reason").isNull()
-    rejected = F.when(~valid, F.struct("snap_id", "symbol", "trade_date", "reason", "as_of", "source_file"))
-    # Rejected lines are grouped by their own columns, so that only repeats of a line fall together.
-    keys = F.when(valid, F.col("sym")).alias("symbol"), F.when(valid, F.col("bar_date")).alias("bar_date")
-    values = BAR_COLS + ("as_of", "snap_id")
-    return marked.groupBy(*keys, rejected.alias("rejected")).agg(*[F.max_by(c, "newest").alias(c) for c in values])
-
-
-def clean_part(sorted_: DataFrame) -> DataFrame:
-    """Equal to :func:`clean_bars` of the lines."""
-    return sorted_.where("rejected IS NULL").select(*CLEAN_BAR_COLS)
-
-
-def rejected_part(sorted_: DataFrame) -> DataFrame:
-    """Equal to :func:`quarantine` of the lines."""
-    return sorted_.where("rejected IS NOT NULL").select("rejected.*").dropDuplicates(["snap_id"])
-
-
 def reject_counts(quarantined: DataFrame) -> DataFrame:
     """Number of rejected lines per reason, with a zero row for an unused reason."""
     spark = quarantined.sparkSession

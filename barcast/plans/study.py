@@ -83,15 +83,14 @@ class Study:
         return self.store.overwrite(rows, name, fp, partition_by)
 
     def _load(self, rebuild: bool) -> tuple[DataFrame, DataFrame]:
-        """Clean bars, written by year, and the quarantine, from one pass over the raw lines."""
-        both = bars.sorted_lines(self.lines()).persist()
-        try:
-            # Without the hint, each of many small tasks would write a file into every year.
-            by_year = bars.clean_part(both).withColumn("year", F.year("bar_date")).hint("rebalance", "year")
-            clean = self._ensure("clean_bars", lambda: by_year, ("year",), rebuild=rebuild).drop("year")
-            return clean, self._ensure("quarantine", lambda: bars.rejected_part(both), rebuild=rebuild)
-        finally:
-            both.unpersist()
+        """Clean bars, written by year, and the quarantine.
+
+        Each reads the raw lines: keeping the bars between two writes takes more room than the lines do.
+        """
+        # Without the hint, each of many small tasks would write a file into every year.
+        by_year = self.clean_bars().withColumn("year", F.year("bar_date")).hint("rebalance", "year")
+        clean = self._ensure("clean_bars", lambda: by_year, ("year",), rebuild=rebuild).drop("year")
+        return clean, self._ensure("quarantine", lambda: bars.quarantine(self.lines()), rebuild=rebuild)
 
     def stored_quarantine(self, rebuild: bool = False) -> DataFrame:
         """Rejected lines with their reason, written as a table of their own."""

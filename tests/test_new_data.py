@@ -114,3 +114,12 @@ def test_backward_features_follow_deliveries_and_touch_few_rows(spark, growing,
     changes = feed._changes("backward_features_changes").groupBy("batch_id").count().collect()
     assert {r["batch_id"]: r["count"] for r in changes}[2] == newest.count() < want.count() / 10
     assert list(feed.store.committed(feed._table("clean_compacted"))) == ["batch-000000000001"]
+
+
+def test_loading_keeps_no_bars_between_writes(spark, sf0001, tmp_path, monkeypatch):
+    kept = []
+    monkeypatch.setattr(type(spark.range(0)), "persist", lambda rows, *level: kept.append(rows) or rows)
+    study = Study(spark, sf0001, store=TableStore(spark, str(tmp_path)))
+    assert study.stored_clean_bars().count() == study.clean_bars().count() > 0
+    assert study.stored_quarantine().count() == bars.quarantine(study.lines()).count() > 0
+    assert not kept
