@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from barcast import config
 from barcast.operators import forest, modeling
+from barcast.plans.storage import TableStore
+from barcast.plans.study import Study
 
 DAY = date(2015, 1, 1)
 
@@ -41,3 +43,16 @@ def test_packed_table_reads_back_whole(labelled):
 def test_fits_use_few_partitions(spark, labelled):
     assert forest.layout(labelled, 200).rdd.getNumPartitions() == forest.MAX_PARTITIONS
     assert forest.layout(labelled, 8).rdd.getNumPartitions() == 8
+
+
+@pytest.fixture(scope="module")
+def study(spark, sf0001, tmp_path_factory):
+    return Study(spark, sf0001, store=TableStore(spark, str(tmp_path_factory.mktemp("wide"))))
+
+
+def test_forests_need_no_copy_of_the_modelling_table(study):
+    viewed = study.split_rows()
+    assert not study.store.committed("learning_rows")
+    stored = study.stored_split_rows().select(viewed.columns)
+    assert viewed.count() == stored.count() > 0
+    assert viewed.exceptAll(stored).isEmpty()
