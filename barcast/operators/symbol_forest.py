@@ -1,8 +1,8 @@
 """One random forest per (symbol, horizon), fitted on that symbol's own train rows.
 
 Spark ML fits one model per job, so thousands of small per-symbol models would mean
-a driver-side loop of jobs. Here Spark shuffles the learning rows by
-``(symbol, horizon)`` and each group is fitted and scored inside one task
+a driver-side loop of jobs. Here Spark shuffles the learning rows by symbol, once for
+all horizons, and the forests of each group are fitted and scored inside one task
 (``applyInPandas``) with a small numpy regression forest: bootstrap samples, a third
 of the features tried per node, variance-reduction splits and mean leaves.
 
@@ -155,3 +155,21 @@ def per_symbol_forecasts(
     used = rows.where(F.col("split").isin("train", "test") & F.col("horizon").isin(list(presets)))
     used = used.select("symbol", "bar_date", "horizon", "split", "features", "label")
     return used.groupBy("symbol", "horizon").applyInPandas(_fit_group(dict(presets), seed), PER_SYMBOL_SCHEMA)
+
+
+def panel_forecasts(
+    split_rows: DataFrame, presets: dict[str, tuple[int, int]] = config.FOREST_PRESETS, seed: int = config.FOREST_SEED
+) -> DataFrame:
+    """The forecasts of :func:`per_symbol_forecasts` from rows that have the labels of all horizons.
+
+    A row is moved once, not once per horizon.
+    """
+    labels = {h: config.label_col(h) for h in presets}
+    used = split_rows.where(F.col("split").isin("train", "test"))
+    used = used.select("symbol", "bar_date", "split", "features", *labels.values())
+    fit = _fit_group(dict(presets), seed)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([fit(rows.assign(horizon=h, label=rows[label])) for h, label in labels.items()])
+
+    return used.groupBy("symbol").applyInPandas(run, PER_SYMBOL_SCHEMA)

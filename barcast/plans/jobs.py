@@ -79,14 +79,14 @@ def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-row forecasts of one forest per symbol and horizon, each fitted on that
     symbol's own train rows (the single-series study run over the whole panel)."""
-    return symbol_forest.per_symbol_forecasts(Study(spark, data_dir).learning_sets())
+    return symbol_forest.panel_forecasts(Study(spark, data_dir).split_rows())
 
 
 def forest_per_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors of per-symbol and pooled forests on the same test rows, and which are lower."""
     study = Study(spark, data_dir)
     pooled = study.forecasts().where("split = 'test'")
-    own = symbol_forest.per_symbol_forecasts(study.learning_sets())
+    own = symbol_forest.panel_forecasts(study.split_rows())
     own = own.select("symbol", "bar_date", "horizon", F.col("prediction").alias("own"))
     alone = pooled.join(own, ["symbol", "bar_date", "horizon"]).withColumn("prediction", F.col("own")).drop("own")
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barcast import config
-from barcast.operators import forest, modeling
+from barcast.operators import forest, modeling, symbol_forest
 from barcast.plans.storage import TableStore
 from barcast.plans.study import Study
 
@@ -56,3 +56,13 @@ def test_forests_need_no_copy_of_the_modelling_table(study):
     stored = study.stored_split_rows().select(viewed.columns)
     assert viewed.count() == stored.count() > 0
     assert viewed.exceptAll(stored).isEmpty()
+
+
+def plan_of(rows) -> list[str]:
+    return rows._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_symbol_forests_move_each_row_once(study):
+    plan = plan_of(symbol_forest.panel_forecasts(study.split_rows()))
+    assert not any("Union" in line for line in plan)
+    assert sum("Exchange hashpartitioning" in line for line in plan) == 1
