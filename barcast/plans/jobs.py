@@ -101,8 +101,7 @@ def forest_per_symbol_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model input moved between the train and the test period."""
-    table = Study(spark, data_dir).modeling_table()
-    return drift.feature_drift(modeling.chronological_split(modeling.labelled_rows(table)))
+    return drift.feature_drift(Study(spark, data_dir).split_rows())
 
 
 def forest_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
