@@ -48,20 +48,27 @@ class NightlyJob:
 
     def _forests(self, table: DataFrame) -> dict[str, RandomForestRegressionModel]:
         """The kept forests; those that are missing are fitted on the train rows of ``table``."""
-        rows, models = None, {}
+        train, models = None, {}
         for h, preset in config.FOREST_PRESETS.items():
             name = f"{self.name}/forests/{h}"
             path = self.store.latest(name)
             if path is None:
-                rows = rows or modeling.label_views(modeling.chronological_split(modeling.labelled_rows(table)))
-                if rows.where((F.col("horizon") == h) & (F.col("split") == "train")).isEmpty():
+                # The rows are split and moved once for all horizons.
+                train = train or self._train_rows(table).persist()
+                if train.isEmpty():
                     continue  # nothing to learn from yet: a later run fits it
                 version, path = self.store.new_version(name)
-                forest.fit_horizons(rows, {h: preset})[h].write().save(path)
+                forest.fit_label(train, h, *preset).write().save(path)
                 self.store.commit(name, version)
             models[h] = RandomForestRegressionModel.load(path)
+        if train is not None:
+            train.unpersist()
         return models
 
+    @staticmethod
+    def _train_rows(table: DataFrame) -> DataFrame:
+        return forest.fitting_rows(modeling.with_split(modeling.labelled_rows(table)).where("split = 'train'"))
+
     def _with_outcomes(self) -> DataFrame:
         """All forecasts with the log price that the symbol had ``h`` bars later, if it is known."""
         spark, name = self.store.spark, f"{self.name}/forecasts"

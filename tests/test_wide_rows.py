@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast import config
 from barcast.operators import forest, modeling, symbol_forest
+from barcast.plans.nightly import NightlyJob
 from barcast.plans.storage import TableStore
 from barcast.plans.study import Study
 
@@ -66,3 +67,8 @@ def test_symbol_forests_move_each_row_once(study):
     plan = plan_of(symbol_forest.panel_forecasts(study.split_rows()))
     assert not any("Union" in line for line in plan)
     assert sum("Exchange hashpartitioning" in line for line in plan) == 1
+
+
+def test_nightly_forests_split_without_moving_wide_rows(study):
+    plan = plan_of(NightlyJob._train_rows(study.modeling_table()))
+    assert not any("Generate" in line or ("Window" in line and "features" in line) for line in plan)
