@@ -84,7 +84,8 @@ def read_schema():
 
 def modeling_rows(clean: DataFrame, clean_index: DataFrame) -> DataFrame:
     """Modelling table rows from clean bars and clean index bars."""
-    return modeling.modeling_table(modeling.market_features(bars.filter_years(clean), clean_index))
+    table = modeling.modeling_table(modeling.market_features(bars.filter_years(clean), clean_index))
+    return table.drop(*modeling.OUTCOME_COLS)  # a stored table keeps its columns
 
 
 def affected_bars(study_bars: DataFrame, changed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barcast import config
 from barcast.operators import forest, modeling, symbol_forest
+from barcast.plans.backtest import dated_rows
 from barcast.plans.nightly import NightlyJob
 from barcast.plans.storage import TableStore
 from barcast.plans.study import Study
@@ -51,6 +52,10 @@ def study(spark, sf0001, tmp_path_factory):
     return Study(spark, sf0001, store=TableStore(spark, str(tmp_path_factory.mktemp("wide"))))
 
 
+def plan_of(rows) -> list[str]:
+    return rows._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
 def test_forests_need_no_copy_of_the_modelling_table(study):
     viewed = study.split_rows()
     assert not study.store.committed("learning_rows")
@@ -59,10 +64,6 @@ def test_forests_need_no_copy_of_the_modelling_table(study):
     assert viewed.exceptAll(stored).isEmpty()
 
 
-def plan_of(rows) -> list[str]:
-    return rows._jdf.queryExecution().executedPlan().toString().splitlines()
-
-
 def test_symbol_forests_move_each_row_once(study):
     plan = plan_of(symbol_forest.panel_forecasts(study.split_rows()))
     assert not any("Union" in line for line in plan)
@@ -72,3 +73,7 @@ def test_symbol_forests_move_each_row_once(study):
 def test_nightly_forests_split_without_moving_wide_rows(study):
     plan = plan_of(NightlyJob._train_rows(study.modeling_table()))
     assert not any("Generate" in line or ("Window" in line and "features" in line) for line in plan)
+
+
+def test_rows_with_outcome_dates_stay_where_they_are(study):
+    assert not any("Exchange" in line for line in plan_of(dated_rows(study)))
