@@ -77,20 +77,30 @@ def safe_features(table: DataFrame) -> Column:
     )
 
 
+def _changes(table: DataFrame) -> dict[str, Column]:
+    """The labels of ``table`` whose later log price it has too, as computed from that."""
+    pairs = {config.label_col(h): config.lead_col(h) for h in config.HORIZONS}
+    known = {label: lead for label, lead in pairs.items() if {label, lead, "Log_Adj_Close"} <= set(table.columns)}
+    return {label: F.col(lead) - F.col("Log_Adj_Close") for label, lead in known.items()}
+
+
 def packed(table: DataFrame) -> DataFrame:
     """``table`` as it is stored: feature arrays without the market's values, which have a column of their own.
 
     All symbols share the market's values of a day, so that a file of one year holds few
-    different ones and keeps each once.
+    different ones and keeps each once. Labels, which are never null, are left out where they
+    follow from the log prices beside them.
     """
     own = len(config.ASSET_FEATURE_COLS)
     market_part = F.slice("features", own + 1, len(config.INDEX_FEATURE_COLS))
-    return table.withColumns({"market": market_part, "features": F.slice("features", 1, own)})
+    labels = {label: F.when(F.col(label) != change, F.col(label)) for label, change in _changes(table).items()}
+    return table.withColumns({"market": market_part, "features": F.slice("features", 1, own), **labels})
 
 
 def unpacked(stored: DataFrame) -> DataFrame:
     """The table that :func:`packed` was given."""
-    return stored.withColumn("features", F.concat("features", "market")).drop("market")
+    labels = {label: F.coalesce(label, change) for label, change in _changes(stored).items()}
+    return stored.withColumns({"features": F.concat("features", "market"), **labels}).drop("market")
 
 
 def modeling_view(table: DataFrame) -> DataFrame:

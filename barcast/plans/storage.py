@@ -133,7 +133,8 @@ class TableStore:
     def write(self, df: DataFrame, name: str, fp: str = "", partition_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as a new version of ``name`` and commit it; returns its path."""
         version, path = self.new_version(name)
-        writer = df.write.mode("errorifexists")
+        # Most columns are numbers with many digits, which the default codec hardly shortens.
+        writer = df.write.mode("errorifexists").option("compression", "zstd")
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("parquet.block.size", OPEN_FILE_BYTES)
         with _many_open_files(self.spark):

@@ -42,6 +42,14 @@ def test_packed_table_reads_back_whole(labelled):
     assert modeling.unpacked(packed).select(labelled.columns).exceptAll(labelled).isEmpty()
 
 
+def test_labels_are_stored_only_where_log_prices_do_not_tell_them(labelled):
+    prices = {"Log_Adj_Close": F.rand(100), "pred_daily": F.rand(101), "pred_weekly": F.lit(0.0)}
+    rows = labelled.withColumns(prices).withColumns({"dif_daily": F.expr("pred_daily - Log_Adj_Close"), "dif_weekly": F.lit(0.0)})
+    packed = modeling.packed(rows)
+    assert packed.select(F.count("dif_daily"), F.count("dif_weekly")).first() == (0, 68)
+    assert modeling.unpacked(packed).select(rows.columns).exceptAll(rows).isEmpty()
+
+
 def test_fits_use_few_partitions(spark, labelled):
     assert forest.layout(labelled, 200).rdd.getNumPartitions() == forest.MAX_PARTITIONS
     assert forest.layout(labelled, 8).rdd.getNumPartitions() == 8
