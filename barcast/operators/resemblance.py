@@ -8,8 +8,6 @@ grows with the number of symbols, not their size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +19,11 @@ PEERS = 10
 SHORTEST = 252
 PATTERN = 21
 SERIES_PER_BLOCK = 256
-PATTERNS_AT_ONCE = 2000
+SEARCHED_PER_BLOCK = 512
+NEWEST_PER_SERIES = 16
+PATTERNS_AT_ONCE = 512
+PERIODS_AT_ONCE = 1024  # products of so many periods and patterns stay in a core's cache
+SLACK = 1e-5  # rounding errors of single precision are smaller
 DIGITS = 12  # correlations that are equal to so many digits are ties
 
 
@@ -111,66 +113,127 @@ def correlated_peers(
     return ranked.select("symbol", "rank", "peer", "days", "correlation")
 
 
+def _chunks(lengths: np.ndarray, low: float, high: float) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the chunks of sorted ``lengths``, and how far each is from the range ``low`` to ``high``, nearest first."""
+    starts = np.arange(0, len(lengths), PERIODS_AT_ONCE)
+    ends = np.minimum(starts + PERIODS_AT_ONCE, len(lengths)) - 1
+    gaps = np.maximum(np.maximum(lengths[starts] - high, low - lengths[ends]), 0)
+    order = np.lexsort((np.abs(lengths[starts] + lengths[ends] - low - high), gaps))
+    return starts[order], gaps[order]
+
+
 def nearest_periods(
-    days: np.ndarray, logs: np.ndarray, patterns: np.ndarray, until: np.ndarray, count: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Bars of one series whose last changes are nearest to each of ``patterns``.
+    changes: np.ndarray, starts: np.ndarray, known: np.ndarray, patterns: np.ndarray, until: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``count`` periods nearest to each of ``patterns``: numbers of pattern and period, and distances.
 
-    Yields the number of the pattern, the place of the bar and the distance, for up to
-    ``count`` bars each. The bar as many rows later as a pattern is long must exist and be
-    dated on or before ``until``.
+    A period is as many ``changes`` as a pattern has, from one of ``starts`` on. It must be
+    ``known`` on the pattern's day ``until``. Of equal distances the first periods are taken.
+
+    Products in single precision leave out the periods that are surely farther than ``count``
+    others, with some slack for rounding; the rest are measured exactly. A distance is at least
+    the difference of both lengths, so periods of very different length aren't compared at all.
     """
     size = patterns.shape[1]
-    usable = len(logs) - 2 * size
-    if usable <= 0:
-        return
-    windows = np.lib.stride_tricks.sliding_window_view(np.diff(logs), size)[:usable]
-    known = np.searchsorted(days[2 * size :], until, side="right")
-    for first in range(0, len(patterns), PATTERNS_AT_ONCE):
-        part = patterns[first : first + PATTERNS_AT_ONCE]
-        squares = (windows**2).sum(axis=1)[:, None] - 2 * windows @ part.T  # but for a constant of each pattern
-        squares[np.arange(usable)[:, None] >= known[first : first + len(part)]] = np.inf
-        k = min(count, usable)
-        at = np.sort(np.argpartition(squares, k - 1, axis=0)[:k], axis=0)
-        place, pattern = at.T.ravel(), np.repeat(np.arange(len(part)), k)
-        kept = np.isfinite(squares[place, pattern])
-        place, pattern = place[kept], pattern[kept]
-        yield pattern + first, place + size, np.sqrt(((windows[place] - part[pattern]) ** 2).sum(axis=1))
+    views = np.lib.stride_tricks.sliding_window_view(changes, size)
+    lengths = np.concatenate([np.linalg.norm(views[at], axis=1) for at in np.array_split(starts, len(starts) // 10_000 + 1)])
+    order = np.argsort(lengths, kind="stable")
+    lengths = lengths[order]
+    periods = np.empty((len(order), size + 2), dtype="float32")
+    for first in range(0, len(order), PERIODS_AT_ONCE):
+        part = slice(first, first + PERIODS_AT_ONCE)
+        periods[part, :size] = views[starts[order[part]]]
+    periods[:, size], periods[:, size + 1] = lengths**2 * (1 - SLACK), 1
+
+    found = []
+    pattern_lengths = np.linalg.norm(patterns, axis=1)
+    usable = np.flatnonzero(until >= known.min())
+    by_length = usable[np.argsort(pattern_lengths[usable], kind="stable")]
+    for first in range(0, len(by_length), PATTERNS_AT_ONCE):
+        own = by_length[first : first + PATTERNS_AT_ONCE]
+        squares = pattern_lengths[own] ** 2 * (1 - SLACK)
+        factors = np.vstack([-2 * patterns[own].T, np.ones(len(own)), squares]).astype("float32")
+        chunks, gaps = _chunks(lengths, pattern_lengths[own[0]], pattern_lengths[own[-1]])
+
+        # The periods of the first chunk give a first limit of each squared distance.
+        part = order[chunks[0] : chunks[0] + PERIODS_AT_ONCE]
+        near = periods[chunks[0] : chunks[0] + PERIODS_AT_ONCE] @ factors
+        near[known[part][:, None] > until[own]] = np.inf
+        limit = np.full(len(own), np.inf)
+        if len(part) >= count:
+            scale = lengths[min(chunks[0] + PERIODS_AT_ONCE, len(lengths)) - 1] ** 2 + pattern_lengths[own] ** 2
+            limit = np.partition(near, count - 1, axis=0)[count - 1] + 2 * SLACK * scale
+        best = np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0)
+        waiting, size_waiting = [], 0
+        for place, (chunk, gap) in enumerate(zip(chunks, gaps, strict=True)):
+            if gap**2 > limit.max() * (1 + SLACK):
+                break
+            factors[-1] = squares - limit * (1 + SLACK)
+            close = periods[chunk : chunk + PERIODS_AT_ONCE] @ factors <= 0
+            rows = np.flatnonzero(close.any(axis=1))  # few, so that only these are searched for places
+            at, pattern = np.nonzero(close[rows])
+            at = order[chunk + rows[at]]
+            kept = known[at] <= until[own[pattern]]
+            waiting.append((pattern[kept], at[kept]))
+            size_waiting += len(waiting[-1][0])
+            if size_waiting > 4 * len(own) or place == 0:
+                best = _nearest(views, starts, patterns[own], best, waiting, count)
+                full = np.flatnonzero(np.bincount(best[0], minlength=len(own)) == count)
+                last = np.searchsorted(best[0], full, side="right") - 1
+                limit[full] = np.minimum(limit[full], best[2][last] ** 2)
+                waiting, size_waiting = [], 0
+        pattern, at, distance = _nearest(views, starts, patterns[own], best, waiting, count)
+        found.append((own[pattern], at, distance))
+    return tuple(np.concatenate(column) for column in zip(*found, strict=True)) if found else (usable, usable, usable * 1.0)
+
+
+def _nearest(views: np.ndarray, starts: np.ndarray, patterns: np.ndarray, best: tuple, more: list, count: int) -> tuple:
+    """The ``count`` nearest periods of each pattern, in order, among the ``best`` so far and ``more``."""
+    pattern, at = (np.concatenate([m[i] for m in more] or [best[i][:0]]) for i in (0, 1))
+    distance = np.sqrt(((views[starts[at]] - patterns[pattern]) ** 2).sum(axis=1))
+    pattern, at, distance = (np.concatenate(both) for both in zip(best, (pattern, at, distance), strict=True))
+    order = np.lexsort((at, distance, pattern))
+    pattern = pattern[order]
+    kept = np.arange(len(pattern)) - np.searchsorted(pattern, pattern) < count
+    return pattern[kept], at[order][kept], distance[order][kept]
 
 
 def similar_periods(
-    study_bars: DataFrame, count: int = PEERS, pattern: int = PATTERN, block_size: int = SERIES_PER_BLOCK
+    study_bars: DataFrame, count: int = PEERS, pattern: int = PATTERN, block_size: int = SEARCHED_PER_BLOCK
 ) -> DataFrame:
     """The ``count`` past periods of any symbol that are most like each symbol's newest one.
 
     A period is a bar with its last ``pattern`` changes of the log price. ``later_change`` tells
     what followed: the change over as many rows after it, which had to be known on the symbol's
-    newest day. All periods are compared. Symbols with too few bars have no rows.
+    newest day. All periods are searched. Symbols with too few bars have no rows.
     """
     blocks = _blocks(study_bars, block_size)
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    # Newest periods are much shorter than series, so that more of them fit into a task.
+    parts = blocks // NEWEST_PER_SERIES + 1
     series = log_series(study_bars).where(F.size("days") > pattern)
-    # Each series meets all blocks of newest periods, and each newest period all blocks of series.
-    past = series.where(F.size("days") > 2 * pattern).withColumns({"block": _block(blocks), "part": every_block})
+    # Each series meets all parts of the newest periods, and each newest period all blocks of series.
+    past = series.where(F.size("days") > 2 * pattern)
+    past = past.withColumns({"block": _block(blocks), "part": F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))})
     newest = series.select("symbol", F.element_at("days", -1).alias("day"), F.slice("logs", -pattern - 1, pattern + 1).alias("logs"))
-    newest = newest.withColumns({"part": _block(blocks), "block": every_block})
+    newest = newest.withColumns({"part": _block(parts), "block": F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))})
 
     def search(past: pd.DataFrame, newest: pd.DataFrame) -> pd.DataFrame:
-        columns = ["query", "peer", "peer_day", "distance", "later_change"]
-        found, size = [pd.DataFrame({c: [] for c in columns})], 0
+        if past.empty or newest.empty:
+            return pd.DataFrame({c: [] for c in ("symbol", "day", "peer", "peer_day", "distance", "later_change")})
+        past = past.sort_values("symbol")
+        sizes = past["logs"].map(len).to_numpy()
+        days, logs = np.concatenate(past["days"].tolist()), np.concatenate(past["logs"].tolist())
+        ends = np.cumsum(sizes)
+        # A period starts at a bar that has twice as many later ones in its series as the period has changes.
+        starts = np.concatenate([np.arange(end - n, end - 2 * pattern) for n, end in zip(sizes, ends, strict=True)])
         patterns = np.diff(np.array(newest["logs"].tolist()).reshape(-1, pattern + 1))
-        until = newest["day"].to_numpy()
-        for name, days, logs in past.sort_values("symbol")[["symbol", "days", "logs"]].itertuples(index=False):
-            for query, at, distance in nearest_periods(days, logs, patterns, until, count):
-                rows = (query, name, days[at], distance, logs[at + pattern] - logs[at])
-                found.append(pd.DataFrame(dict(zip(columns, rows, strict=True))))
-                size += len(query)
-            if size > 8 * count * len(newest):
-                found = [_nearest(found, count)]
-                size = len(found[0])
-        best = _nearest(found, count)
-        own = newest.iloc[best["query"].astype(int)]
-        return best.drop(columns="query").assign(symbol=own["symbol"].to_numpy(), day=own["day"].to_numpy())
+        query, at, distance = nearest_periods(
+            np.diff(logs), starts, days[starts + 2 * pattern], patterns, newest["day"].to_numpy(), count
+        )
+        bar, own = starts[at] + pattern, newest.iloc[query]
+        peer = past["symbol"].to_numpy()[np.searchsorted(ends, bar, side="right")]
+        found = {"peer": peer, "peer_day": days[bar], "distance": distance, "later_change": logs[bar + pattern] - logs[bar]}
+        return pd.DataFrame({"symbol": own["symbol"].to_numpy(), "day": own["day"].to_numpy(), **found})
 
     found = past.groupBy("block", "part").cogroup(newest.groupBy("block", "part")).applyInPandas(
         search, "symbol string, day int, peer string, peer_day int, distance double, later_change double"
@@ -187,12 +250,6 @@ def similar_periods(
     )
 
 
-def _nearest(found: list[pd.DataFrame], count: int) -> pd.DataFrame:
-    """The ``count`` nearest rows of each query."""
-    rows = pd.concat([f for f in found if len(f)] or found)
-    return rows.sort_values(["query", "distance", "peer", "peer_day"]).groupby("query").head(count)
-
-
 # Reference SQL (DuckDB): every pair of symbols, and every pair of periods, is compared.
 
 CORRELATED_PEERS_SQL = f"""WITH {STUDY_BARS_SQL},

@@ -40,3 +40,21 @@ def test_constant_and_short_series_have_no_correlation():
     assert n[0, 1] == 260 and n[0, 2] == 100
     assert np.isclose(found[0, 1], np.corrcoef(a[0, 40:], a[1, 40:])[0, 1])
     assert np.isnan(found[0, 2]) and np.isnan(found[1, 3]) and not np.isnan(found[0, 3])
+
+
+def test_nearest_periods_are_those_of_all_distances():
+    rng = np.random.default_rng(5)
+    changes = rng.normal(size=30_000) * np.repeat(rng.choice([0, 1e-3, 0.02, 0.3], 300), 100)
+    changes[20_000:] = changes[:10_000]  # equal distances: the first periods count
+    starts = np.arange(len(changes) - 5)
+    known = rng.integers(0, 1000, len(starts))
+    patterns = np.lib.stride_tricks.sliding_window_view(changes, 6)[rng.integers(0, len(starts), 700)]
+    until = np.where(np.arange(700) % 50 == 0, rng.integers(-2, 3, 700), rng.integers(100, 1100, 700))
+    query, at, distance = resemblance.nearest_periods(changes, starts, known, patterns, until, 10)
+    for i in range(700):
+        every = np.sqrt(((np.lib.stride_tricks.sliding_window_view(changes, 6) - patterns[i]) ** 2).sum(axis=1))
+        every[known > until[i]] = np.inf
+        want = np.argsort(every, kind="stable")[:10]
+        want = want[np.isfinite(every[want])]
+        assert at[query == i].tolist() == want.tolist()
+        assert distance[query == i].tolist() == every[want].tolist()
