@@ -18,7 +18,9 @@ from barcast.operators.bars import STUDY_BARS_SQL
 PEERS = 10
 SHORTEST = 252
 PATTERN = 21
-SERIES_PER_BLOCK = 256
+# Every series is sent once for each block, so blocks are large, and a task takes them in portions.
+SERIES_PER_BLOCK = 2048
+SERIES_AT_ONCE = 256
 SEARCHED_PER_BLOCK = 512
 NEWEST_PER_SERIES = 16
 PATTERNS_AT_ONCE = 512
@@ -77,7 +79,11 @@ def _best(names: np.ndarray, others: np.ndarray, n: np.ndarray, found: np.ndarra
 
 
 def correlated_peers(
-    study_bars: DataFrame, peers: int = PEERS, shortest: int = SHORTEST, block_size: int = SERIES_PER_BLOCK
+    study_bars: DataFrame,
+    peers: int = PEERS,
+    shortest: int = SHORTEST,
+    block_size: int = SERIES_PER_BLOCK,
+    at_once: int = SERIES_AT_ONCE,
 ) -> DataFrame:
     """For each symbol the ``peers`` others whose daily log returns correlate most with its own.
 
@@ -98,14 +104,21 @@ def correlated_peers(
             row[np.searchsorted(days, own_days[1:])] = np.diff(logs)
         moving = np.nanmax(returns, axis=1) - np.nanmin(returns, axis=1) >= 1e-12
         returns, names, block = returns[moving], series["symbol"].to_numpy()[moving], series["block"].to_numpy()[moving]
-        a, b = block == key[0], block == key[1]
-        n, found = correlations(returns[a], returns[b], shortest)
-        if key[0] == key[1]:
-            above = np.triu(found, 1)  # both sides of a pair get the same number
-            found = above + above.T
-            np.fill_diagonal(found, np.nan)
-            return _best(names[a], names[a], n, found, peers)
-        return pd.concat([_best(names[a], names[b], n, found, peers), _best(names[b], names[a], n.T, found.T, peers)])
+        a, b = (np.split(at, range(at_once, len(at), at_once)) for at in (np.flatnonzero(block == k) for k in key))
+        best = []
+        for i, own in enumerate(a):
+            for other in b[i:] if key[0] == key[1] else b:
+                n, found = correlations(returns[own], returns[other], shortest)
+                if own[:1].tolist() == other[:1].tolist():
+                    above = np.triu(found, 1)  # both sides of a pair get the same number
+                    found = above + above.T
+                    np.fill_diagonal(found, np.nan)
+                else:
+                    best.append(_best(names[other], names[own], n.T, found.T, peers))
+                best.append(_best(names[own], names[other], n, found, peers))
+        rows = pd.concat(best)
+        order = np.lexsort((rows["peer"], -np.round(rows["correlation"], DIGITS)))
+        return rows.iloc[order].groupby("symbol").head(peers)
 
     found = pairs.groupBy("low", "high").applyInPandas(compare, "symbol string, peer string, days bigint, correlation double")
     rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.round("correlation", DIGITS).desc(), "peer"))

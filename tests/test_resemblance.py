@@ -30,6 +30,16 @@ def test_blocks_find_what_all_pairs_give(spark, find, sql):
     bars.unpersist()
 
 
+def test_large_blocks_are_compared_in_portions(spark):
+    bars = catalog.study(spark, os.path.join(data_root(), "sf0.01")).persist()
+    whole = resemblance.correlated_peers(bars).drop("correlation").collect()
+    assert len(whole) > 100
+    for size in (2048, 12):
+        portions = resemblance.correlated_peers(bars, block_size=size, at_once=5)
+        assert sorted(portions.drop("correlation").collect()) == sorted(whole)
+    bars.unpersist()
+
+
 def test_constant_and_short_series_have_no_correlation():
     rng = np.random.default_rng(3)
     a = rng.normal(size=(4, 300))
