@@ -26,6 +26,8 @@ from barcast.functions import finite_positive, normalise_symbol, parse_iso_date,
 BAR_COLS = ("open", "high", "low", "close", "adj_close", "volume")
 CLEAN_BAR_COLS = ("symbol", "bar_date") + BAR_COLS + ("as_of", "snap_id")
 REASONS = ("bad_symbol", "bad_date", "bad_adj_close")
+# Lines that one task collapses, in at most about 200 MB.
+LINES_PER_TASK = 1_000_000
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -161,35 +163,40 @@ def late_arrivals(lines: DataFrame, max_delay_days: int = config.LATE_DELAY_DAYS
     )
 
 
-def delivery_summary(lines: DataFrame) -> DataFrame:
+def delivery_summary(lines: DataFrame, lines_per_task: int = LINES_PER_TASK) -> DataFrame:
     """Per delivered file: lines, repeats, rejects, symbols, trading-day and arrival range.
 
-    First collapses repeats per (file, snap_id) map-side, then aggregates per file, so a
-    file that holds a large share of the feed is still combined in parallel.
+    First collapses repeats per (file, snap_id), then aggregates per file, so a file that
+    holds a large share of the feed is still combined in parallel. A task remembers all its
+    lines to find repeats, so more lines get more tasks. Symbols are counted apart: a text
+    among the collapsed values would make each task sort its lines.
     """
-    per_line = (
-        classify_lines(lines)
-        .groupBy("source_file", "snap_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.sum(F.col("reason").isNotNull().cast("long")).alias("rejected_copies"),
-            F.first("sym").alias("sym"),
-            F.first("bar_date").alias("valid_date"),
-            F.min("as_of").alias("as_of"),
-        )
+    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines.count() // lines_per_task + 1)
+    lines = classify_lines(lines)
+    narrow = lines.select("source_file", "snap_id", "reason", "bar_date", "as_of")
+    per_line = narrow.repartition(tasks, "source_file", "snap_id").groupBy("source_file", "snap_id").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.count("reason").alias("rejected_copies"),
+        F.min("bar_date").alias("first_date"),
+        F.max("bar_date").alias("last_date"),
+        F.min("as_of").alias("first_as_of"),
+        F.max("as_of").alias("last_as_of"),
     )
+    symbols = lines.where(F.col("sym") != "").select("source_file", "sym").distinct()
+    symbols = symbols.groupBy(F.col("source_file").alias("file")).agg(F.count(F.lit(1)).alias("symbols"))
     return (
         per_line.groupBy("source_file")
         .agg(
             F.sum("copies").alias("lines"),
             F.count(F.lit(1)).alias("distinct_lines"),
             F.sum("rejected_copies").alias("rejected"),
-            F.count_distinct(F.when(F.col("sym") != "", F.col("sym"))).alias("symbols"),
-            F.min("valid_date").alias("first_date"),
-            F.max("valid_date").alias("last_date"),
-            F.min("as_of").alias("first_as_of"),
-            F.max("as_of").alias("last_as_of"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.min("first_as_of").alias("first_as_of"),
+            F.max("last_as_of").alias("last_as_of"),
         )
+        .join(symbols, F.col("source_file").eqNullSafe(F.col("file")), "left")
+        .withColumn("symbols", F.coalesce("symbols", F.lit(0)))
         .select(
             "source_file",
             F.col("lines").cast("bigint").alias("lines"),
