@@ -170,7 +170,8 @@ def backward_features(view: DataFrame) -> DataFrame:
     since_last = place - F.count_if(F.col("bar_date") <= F.col("last_change")).over(series)
     rows = bars.filter_years(view).withColumns({"since_first": since_first, "since_last": since_last})
     rows = rows.where((F.col("since_first") > -LOOK_BACK) & (F.col("since_last") <= LOOK_BACK))
-    rows = features.add_backward(features.add_logs(rows)).where("since_first > 0")
+    rows = features.add_logs(rows).select("symbol", "bar_date", "since_first", *config.LOG_COLS)
+    rows = features.add_backward(rows, rolling="grouped").where("since_first > 0")  # as in whole tables
     return rows.select("symbol", "bar_date", *config.BACKWARD_COLS).na.fill(0.0)
 
 
