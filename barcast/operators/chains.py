@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.functions import finite_positive
+from barcast.functions.joins import sized_broadcast
 from barcast.operators.bars import BAR_LINES_SQL
 
 
@@ -27,17 +28,20 @@ def merger_links(clean_bars: DataFrame, delistings: DataFrame) -> DataFrame:
     Linked are symbols whose bars all lie before those of the successor; of several with the
     same successor, the one with the latest bar.
     """
-    both = _usable("close") & _usable("adj_close")
-    priced = F.when(both, F.struct("bar_date", "close", "adj_close"))
+    priced = F.when(_usable("close") & _usable("adj_close"), F.col("bar_date"))
+    # Single values, unlike a struct, can be updated in place, so that the bars aren't sorted first.
     spans = clean_bars.groupBy("symbol").agg(
-        F.min("bar_date").alias("first"), F.max("bar_date").alias("last"), F.min(priced).alias("start")
+        F.min("bar_date").alias("first"),
+        F.max("bar_date").alias("last"),
+        F.min_by("close", priced).alias("close"),
+        F.min_by("adj_close", priced).alias("adj_close"),
     )
     mergers = delistings.where(_usable("share_ratio")).select("symbol", "successor", "share_ratio")
     before = spans.select("symbol", "last")
-    after = spans.select(F.col("symbol").alias("successor"), "first", "start")
-    found = mergers.join(before, "symbol").join(after, "successor").where("last < first AND start IS NOT NULL")
+    after = spans.select(F.col("symbol").alias("successor"), "first", "close", "adj_close")
+    found = mergers.join(before, "symbol").join(after, "successor").where("last < first AND close IS NOT NULL")
     place = F.row_number().over(Window.partitionBy("successor").orderBy(F.desc("last"), "symbol"))
-    factor = F.col("start.adj_close") / (F.col("start.close") * F.col("share_ratio"))
+    factor = F.col("adj_close") / (F.col("close") * F.col("share_ratio"))
     return found.withColumn("place", place).where("place = 1").select("symbol", "successor", factor.alias("factor"))
 
 
@@ -62,9 +66,12 @@ def chain_ends(links: DataFrame) -> DataFrame:
 
 
 def chained_series(clean_bars: DataFrame, delistings: DataFrame) -> DataFrame:
-    """Every clean bar with the series that it belongs to and its price on the scale of that series."""
+    """Every clean bar with the series that it belongs to and its price on the scale of that series.
+
+    There are few linked symbols, so the bars stay where they are.
+    """
     ends = chain_ends(merger_links(clean_bars, delistings))
-    return clean_bars.join(ends, "symbol", "left").select(
+    return clean_bars.join(sized_broadcast(ends), "symbol", "left").select(
         F.coalesce("successor", "symbol").alias("series"),
         "bar_date",
         "symbol",
