@@ -21,7 +21,8 @@ changes so far are reduced to one table, so that no batch reads all earlier ones
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,6 +41,21 @@ COMPACT_EVERY = 16
 Derived = tuple[str, tuple[str, ...], Callable[[DataFrame], DataFrame]]
 
 
+@contextmanager
+def _enough_tasks(lines: DataFrame) -> Iterator[None]:
+    """Within it, a shuffle of ``lines`` gives no task more than about ``bars.LINES_PER_TASK`` of them.
+
+    A batch can be the whole history of a feed, and a task remembers each bar that it has seen.
+    """
+    conf, setting = lines.sparkSession.conf, "spark.sql.shuffle.partitions"
+    before = conf.get(setting)
+    conf.set(setting, max(int(before), lines.count() // bars.LINES_PER_TASK + 1))
+    try:
+        yield
+    finally:
+        conf.set(setting, before)
+
+
 class BarFeed:
     """Keeps clean bars, quarantine and derived tables current from a stream of lines."""
 
@@ -95,8 +111,9 @@ class BarFeed:
             return self.store.overwrite(build().withColumn("batch_id", F.lit(batch_id)), self._table(part), tag)
 
         lines = lines.persist()
-        written("quarantine_changes", lambda: bars.quarantine(lines))
-        versions = written("clean_changes", lambda: bars.latest_versions(bars.valid_lines(lines)))
+        with _enough_tasks(lines):
+            written("quarantine_changes", lambda: bars.quarantine(lines))
+            versions = written("clean_changes", lambda: bars.latest_versions(bars.valid_lines(lines)))
         lines.unpersist()
         if self.derived:
             days = F.min("bar_date").alias("first_change"), F.max("bar_date").alias("last_change")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from barcast.operators import chains
+from barcast.operators import bars, chains
+from barcast.plans.storage import TableStore
+from barcast.sources import BAR_SNAPSHOT_SCHEMA
+from barcast.streaming import bar_feed
 
 DAYS = [date(2015, 1, 1) + timedelta(days=i) for i in range(6)]
 
@@ -25,3 +28,20 @@ def test_bars_are_chained_without_moving_them(spark):
     assert sorted((r["series"], r["bar_date"], r["series_close"]) for r in found.collect()) == [
         ("NEW", DAYS[0], 1.25), ("NEW", DAYS[1], 1.5), ("NEW", DAYS[2], 1.0), ("NEW", DAYS[3], 4.0)
     ]
+
+
+def test_a_long_batch_gets_more_tasks(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.shuffle.partitions"
+    before, seen = spark.conf.get(setting), []
+    real = bars.latest_versions
+
+    def watched(valid):
+        seen.append(int(valid.sparkSession.conf.get(setting)))
+        return real(valid)
+
+    monkeypatch.setattr(bars, "LINES_PER_TASK", 2)
+    monkeypatch.setattr(bars, "latest_versions", watched)
+    rows = [(i, "A", "2015-01-02", *[1.0] * 6, "eod", None, "f") for i in range(40)]
+    feed = bar_feed.BarFeed(spark, "unused", TableStore(spark, str(tmp_path)))
+    feed.process_batch(spark.createDataFrame(rows, BAR_SNAPSHOT_SCHEMA), 0)
+    assert seen[0] == 21 and spark.conf.get(setting) == before
