@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast import config
+from barcast.functions.joins import sized_broadcast
 
 VALUE_COLS = config.FEATURE_COLS + config.LABEL_COLS + config.LEAD_COLS
 TOLERANCE = 1e-9
@@ -24,17 +25,24 @@ def view_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
 
     ``change`` is ``added``, ``removed`` or ``changed``; ``changed_columns`` names the
     differing values of a changed row in table order.
+
+    Hashes of the values tell most rows apart. The wide rows are joined only between the first
+    and the last day on which those of a symbol differ.
     """
     values = F.concat("features", F.array(*config.LABEL_COLS, *config.LEAD_COLS))
     old, new = (v.select("symbol", "bar_date", values.alias(n)) for v, n in ((older, "old"), (newer, "new")))
+    key = ["symbol", "bar_date"]
+    hashed = (v.select(*key, F.xxhash64(n).alias(n)) for v, n in ((old, "old"), (new, "new")))
+    pairs = next(hashed).join(next(hashed), key, "full")
+    days = F.min("bar_date").alias("first"), F.max("bar_date").alias("last")
+    ranges = sized_broadcast(pairs.where("old != new").groupBy("symbol").agg(*days))
+    old, new = (v.join(ranges, "symbol").where("bar_date BETWEEN first AND last").drop("first", "last") for v in (old, new))
     names = F.array(*[F.lit(c) for c in VALUE_COLS])
     differing = F.zip_with(names, F.zip_with("old", "new", _differs), lambda name, d: F.when(d, name))
-    both = F.col("old").isNotNull() & F.col("new").isNotNull()
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    found = old.join(new, ["symbol", "bar_date"], "full").select(
-        "symbol",
-        "bar_date",
-        change.alias("change"),
-        F.when(both, F.array_compact(differing)).otherwise(F.array().cast("array<string>")).alias("changed_columns"),
+    changed = old.join(new, key).select(*key, F.lit("changed").alias("change"), F.array_compact(differing).alias("changed_columns"))
+    single = pairs.where("old IS NULL OR new IS NULL").select(
+        *key,
+        F.when(F.col("old").isNull(), "added").otherwise("removed").alias("change"),
+        F.array().cast("array<string>").alias("changed_columns"),
     )
-    return found.where((F.col("change") != "changed") | (F.size("changed_columns") > 0))
+    return single.unionByName(changed.where(F.size("changed_columns") > 0))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from barcast.operators import bars, chains
+from barcast import config
+from barcast.operators import bars, chains, table_diff
 from barcast.plans.storage import TableStore
 from barcast.sources import BAR_SNAPSHOT_SCHEMA
 from barcast.streaming import bar_feed
@@ -30,6 +31,27 @@ def test_bars_are_chained_without_moving_them(spark):
     ]
 
 
+def test_changed_values_between_equal_days_are_found(spark):
+    def version(changes: dict) -> list:
+        width = len(config.FEATURE_COLS)
+        return [
+            (s, d, [changes.get((s, i), 1.0)] + [0.5] * (width - 1), *[0.0] * (2 * len(config.HORIZONS)))
+            for s in ("A", "B", "C")
+            for i, d in enumerate(DAYS)
+            if changes.get((s, i), 1.0) is not None
+        ]
+
+    schema = f"symbol string, bar_date date, features array<double>, {', '.join(f'{c} double' for c in config.LABEL_COLS + config.LEAD_COLS)}"
+    old = spark.createDataFrame(version({("C", 0): None}), schema)
+    new = spark.createDataFrame(version({("A", 1): 2.0, ("A", 2): 1.0 + 1e-12, ("A", 4): float("inf"), ("B", 5): None}), schema)
+    changes = table_diff.view_changes(old, new)
+    assert "xxhash64" in plan(changes)
+    first = config.FEATURE_COLS[0]
+    assert sorted(tuple(r) for r in changes.collect()) == [
+        ("A", DAYS[1], "changed", [first]), ("A", DAYS[4], "changed", [first]), ("B", DAYS[5], "removed", []), ("C", DAYS[0], "added", [])
+    ]
+
+
 def test_a_long_batch_gets_more_tasks(spark, tmp_path, monkeypatch):
     setting = "spark.sql.shuffle.partitions"
     before, seen = spark.conf.get(setting), []
