@@ -67,3 +67,9 @@ def test_a_long_batch_gets_more_tasks(spark, tmp_path, monkeypatch):
     feed = bar_feed.BarFeed(spark, "unused", TableStore(spark, str(tmp_path)))
     feed.process_batch(spark.createDataFrame(rows, BAR_SNAPSHOT_SCHEMA), 0)
     assert seen[0] == 21 and spark.conf.get(setting) == before
+
+
+def test_only_existing_dates_are_read(spark):
+    texts = {"2012-02-29": date(2012, 2, 29), " 2012-03-01\t": date(2012, 3, 1), "2011-02-29": None, "2012-1-1": None, "01/02/2012": None}
+    lines = spark.createDataFrame([(t,) for t in texts], "trade_date string")
+    assert [r[0] for r in lines.select(bars.parse_iso_date("trade_date")).collect()] == list(texts.values())
